@@ -1,0 +1,20 @@
+"""Joins against side tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side table (rows) shipped whole to every executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` only when it provably has at most ``max_rows`` rows.
+
+    The check is a bounded count (``limit(max_rows + 1)``), so it never scans
+    more than the bound. A larger table is returned as is and joins by shuffle,
+    with adaptive execution free to split skewed keys.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
