@@ -107,9 +107,16 @@ def orphan_returns(panel: DataFrame, returns: DataFrame) -> DataFrame:
 
 def build_panel(clean: DataFrame, returns: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     """Gap-free product-month panel with prices carried forward and returns attached."""
-    dense = zero_fill(monthly_aggregate(clean), calendar)
+    return panel_from_monthly(monthly_aggregate(clean), returns_by_month(returns), calendar)
+
+
+def panel_from_monthly(monthly: DataFrame, returned: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
+    """The panel from product-month aggregates (with description) and returned units per (code, month)."""
+    dense = zero_fill(monthly, calendar)
     priced = price_forward_fill(dense)
-    full = attach_returns(priced, returns)
+    full = priced.join(returned, ["stock_code", "month"], "left").withColumn(
+        "returned_units", F.coalesce(F.col("returned_units"), F.lit(0)).cast("long")
+    )
     return full.select(
         "month",
         "stock_code",
