@@ -41,13 +41,18 @@ def source_fingerprint(spark: SparkSession, paths: list[str], expected: dict[str
 def export_csv(df: DataFrame, path: str, order: list[str], decimals: int = 4) -> None:
     """Ordered CSV with a header; doubles written with fixed decimals, half away from zero.
 
+    Doubles are first fixed at 9 decimals, so a value such as 3.82625 (stored
+    a hair below the tie) rounds the way its decimal reading says.
+
     A global sort writes part files in key order, so the concatenated files
     are in order without funnelling rows through one task.
     """
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            cols.append(F.format_string(f"%.{decimals}f", F.round(F.col(f.name), decimals)).alias(f.name))
+            # Fix the value at 9 decimals, then round half away from zero as a decimal.
+            fixed = F.round(F.col(f.name).cast("decimal(38,9)"), decimals)
+            cols.append(fixed.cast("string").alias(f.name))
         else:
             cols.append(F.col(f.name))
     df.orderBy(*order).select(*cols).write.mode("overwrite").option("header", "true").csv(path)
