@@ -48,16 +48,12 @@ class PoissonBoostModel:
     rate: float
     trees: list[DecisionTreeRegressionModel] = field(default_factory=list)
 
-    def save(self, path: str) -> None:
+    def save(self, spark, path: str) -> None:
+        """Write every tree and a small metadata record under ``path``."""
         for i, t in enumerate(self.trees):
             t.write().overwrite().save(f"{path}/tree_{i:04d}")
         meta = json.dumps({"base": self.base, "rate": self.rate, "n_trees": len(self.trees)})
-        spark = self.trees[0]._sc if self.trees else None
-        if spark is not None:
-            from pyspark.sql import SparkSession
-
-            ss = SparkSession.getActiveSession()
-            ss.createDataFrame([(meta,)], "meta string").write.mode("overwrite").json(f"{path}/meta")
+        spark.createDataFrame([(meta,)], "meta string").write.mode("overwrite").json(f"{path}/meta")
 
     @classmethod
     def load(cls, spark, path: str) -> "PoissonBoostModel":

@@ -175,7 +175,7 @@ def refit_champion(spark: SparkSession, root: str, champion: str = M2, params: M
     model, train, is_rule = refit(led, champion, params)
     path = scratch_folder(spark, f"model-{champion}")
     if isinstance(model, models.PoissonBoostModel):
-        model.save(path)
+        model.save(spark, path)
     else:
         model.write().overwrite().save(path)
     led._cache[f"refit:{champion}"] = model
