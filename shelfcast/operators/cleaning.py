@@ -9,7 +9,7 @@ repeats, and attach one canonical description per product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.joins import broadcast_checked
@@ -138,18 +138,54 @@ def drop_excluded_codes(norm: DataFrame, exclusions: DataFrame, rules: CleaningR
     return norm.join(codes, norm["stock_code"] == codes["_excluded_code"], "left_anti")
 
 
+# Most distinct book labels ranked on the driver; beyond it the repeat collapse
+# keeps the label with a sort-based minimum.
+MAX_RANKED_LABELS = 10_000
+
+
+def _label_rank(lines: DataFrame, column: str, limit: int = MAX_RANKED_LABELS) -> tuple[Column, Column] | None:
+    """An order-preserving integer code for a low-cardinality label and its inverse.
+
+    The distinct labels (export books: a handful) are read with a bounded
+    query; when there are at most ``limit`` of them the code is a literal map,
+    so the collapse keeps a fixed-width buffer and stays hash-aggregated.
+    """
+    labels = [r[0] for r in lines.select(column).distinct().limit(limit + 1).collect()]
+    if len(labels) > limit:
+        return None
+    ordered = sorted(v for v in labels if v is not None)
+    if not ordered:
+        return F.lit(None).cast("int"), F.lit(None).cast("string")
+    to_code = F.create_map(*[x for i, v in enumerate(ordered) for x in (F.lit(v), F.lit(i))])
+    from_code = F.array(*[F.lit(v) for v in ordered])
+    return to_code[F.col(column)], from_code
+
+
 def collapse_repeats(lines: DataFrame) -> DataFrame:
     """One line per group equal on the eight original columns (nulls equal).
 
     The kept copy takes the earliest book name; ``copies`` counts the group.
     Groups are keyed by invoice, so even a product holding a large share of
-    all lines spreads over many small groups.
+    all lines spreads over many small groups. Month and partial-month flag
+    follow from the invoice date, so they join the key without splitting a
+    group; the book name is aggregated as its integer rank.
     """
-    return lines.groupBy(*LINE_KEY).agg(
-        F.min("source_sheet").alias("source_sheet"),
-        F.count(F.lit(1)).alias("copies"),
-        F.first("month").alias("month"),
-        F.first("is_partial_month").alias("is_partial_month"),
+    keys = [*LINE_KEY, "month", "is_partial_month"]
+    ranked = _label_rank(lines, "source_sheet")
+    if ranked is None:
+        return lines.groupBy(*keys).agg(
+            F.min("source_sheet").alias("source_sheet"), F.count(F.lit(1)).alias("copies")
+        ).select(*LINE_KEY, "source_sheet", "copies", "month", "is_partial_month")
+    to_code, from_code = ranked
+    g = lines.withColumn("_sheet", to_code).groupBy(*keys).agg(
+        F.min("_sheet").alias("_sheet"), F.count(F.lit(1)).alias("copies")
+    )
+    return g.select(
+        *LINE_KEY,
+        F.when(F.col("_sheet").isNotNull(), F.element_at(from_code, F.col("_sheet") + 1)).alias("source_sheet"),
+        "copies",
+        "month",
+        "is_partial_month",
     )
 
 

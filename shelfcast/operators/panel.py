@@ -42,20 +42,36 @@ MEASURES = (
 
 
 
+# Exact type for summing line revenue: eight decimals, far beyond any price's precision.
+MONEY = "decimal(28,8)"
+
+
 def by_product() -> Window:
     return Window.partitionBy("stock_code").orderBy("month_idx")
 
 
-def monthly_aggregate(clean: DataFrame) -> DataFrame:
-    """Units, revenue, distinct invoices, lines, distinct customers and largest line per product-month."""
-    return clean.groupBy("stock_code", "month").agg(
+def monthly_aggregate(clean: DataFrame, with_description: bool = True) -> DataFrame:
+    """Units, revenue, distinct invoices, lines, distinct customers and largest line per product-month.
+
+    Clean lines carry one canonical description per product, so the
+    description joins the grouping key without splitting a group and the
+    aggregate keeps fixed-width buffers.
+    """
+    keys = ["stock_code", "month"] + (["description"] if with_description else [])
+    g = clean.groupBy(*keys).agg(
         F.sum("quantity").cast("long").alias("units_sold"),
-        F.sum("line_revenue").alias("gross_revenue"),
+        # Summed as decimals so the total does not depend on partition order.
+        F.sum(F.col("line_revenue").cast(MONEY)).cast("double").alias("gross_revenue"),
         F.count_distinct("invoice").alias("invoice_count"),
         F.count(F.lit(1)).alias("sale_line_count"),
         F.count_distinct("customer_id").alias("customer_count"),
         F.max("quantity").cast("long").alias("max_line_qty"),
-        F.max("description").alias("description"),
+    )
+    if not with_description:
+        return g
+    return g.select(
+        "stock_code", "month", "units_sold", "gross_revenue", "invoice_count", "sale_line_count",
+        "customer_count", "max_line_qty", "description",
     )
 
 

@@ -41,7 +41,7 @@ def canonical_description(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_aggregate(spark: SparkSession, root: str) -> DataFrame:
-    return panel.monthly_aggregate(Ledger.of(spark, root).clean).drop("description")
+    return panel.monthly_aggregate(Ledger.of(spark, root).clean, with_description=False)
 
 
 def build_panel(spark: SparkSession, root: str) -> DataFrame:
