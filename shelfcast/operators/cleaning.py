@@ -198,6 +198,17 @@ def description_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def best_description(counts: DataFrame) -> DataFrame:
+    """stock_code, description: the most frequent description of each code that has one.
+
+    Codes without any description are absent; a left join gives them null.
+    """
+    best = counts.groupBy("stock_code").agg(
+        F.min(F.struct((-F.col("n_lines")).alias("neg"), F.col("description").alias("d"))).alias("best")
+    )
+    return best.select("stock_code", F.col("best.d").alias("description"))
+
+
 def canonical_from_counts(counts: DataFrame, codes: DataFrame) -> DataFrame:
     """Most frequent description per code, ties to the smallest string; null when none."""
     best = counts.groupBy("stock_code").agg(
@@ -255,7 +266,7 @@ def clean_transactions(
 ) -> DataFrame:
     """Clean sale lines in the published column order."""
     kept = kept_lines(raw, exclusions, calendar, rules)
-    return finish_clean(kept, canonical_description(kept), rules)
+    return finish_clean(kept, best_description(description_counts(kept)), rules)
 
 
 def returns_lines(raw: DataFrame, calendar: Calendar = Calendar(), rules: CleaningRules = CleaningRules()) -> DataFrame:

@@ -11,7 +11,7 @@ month), not per product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.months import month_index
@@ -57,6 +57,42 @@ def _pool_hist(residuals: DataFrame, months: DataFrame, key_cols: list[str]) ->
     return j.groupBy(*key_cols, "model", "target_month", "e").agg(F.sum("cnt").alias("cnt"))
 
 
+def _sorted_median(sorted_values: Column) -> Column:
+    """Median of a sorted, non-empty array: interpolation at 0-based position (n - 1) / 2."""
+    n = F.size(sorted_values)
+    lo = F.element_at(sorted_values, F.floor((n - 1) / 2).cast("int") + 1)
+    hi = F.element_at(sorted_values, F.ceil((n - 1) / 2).cast("int") + 1)
+    return lo + F.lit(0.5) * (hi - lo)
+
+
+def _product_sigma(res: DataFrame, targets: DataFrame, scale: float) -> DataFrame:
+    """Targets with the product-level sigma (``s_prod``) and residual count (``n_prod``).
+
+    A product's residuals for one model are one per back-test month, a number
+    bounded by the calendar however many lines the product sells, so they are
+    gathered into one array per (product, model). Each planned month then
+    keeps the residuals of earlier months and takes two medians in place: no
+    further shuffle, and a product with a third of all lines costs the same.
+    """
+    keys = targets.select("stock_code", "model").distinct()
+    per_product = (
+        res.join(keys, ["stock_code", "model"], "left_semi")
+        .groupBy("stock_code", "model")
+        .agg(F.collect_list(F.struct("_r_idx", "e")).alias("_res"))
+    )
+    t_idx = month_index(F.col("target_month"))
+    prior = F.filter(F.coalesce(F.col("_res"), F.array()), lambda r: r["_r_idx"] < t_idx)
+    j = (
+        targets.join(per_product, ["stock_code", "model"], "left")
+        .withColumn("_vals", F.array_sort(F.transform(prior, lambda r: r["e"])))
+        .withColumn("n_prod", F.size("_vals").cast("long"))
+        .withColumn("_med", F.when(F.col("n_prod") > 0, _sorted_median(F.col("_vals"))))
+        .withColumn("_dev", F.array_sort(F.transform("_vals", lambda x: F.abs(x - F.col("_med")))))
+    )
+    s_prod = F.when(F.col("n_prod") > 0, F.lit(float(scale)) * _sorted_median(F.col("_dev")))
+    return j.withColumn("s_prod", s_prod).drop("_res", "_vals", "_med", "_dev")
+
+
 def sigma_table(
     backtest: DataFrame,
     abc: DataFrame,
@@ -79,17 +115,7 @@ def sigma_table(
     months = t.select("target_month").distinct().withColumn("_t_idx", month_index(F.col("target_month")))
     scale = policy.mad_scale
 
-    prod_hist = _pool_hist(
-        res.join(t.select("stock_code", "model").distinct(), ["stock_code", "model"], "left_semi"),
-        months,
-        ["stock_code"],
-    )
-    prod = robust_sigma_from_hist(prod_hist, ["stock_code", "model", "target_month"], scale).select(
-        "stock_code", "model", "target_month", F.col("sigma").alias("s_prod"), F.col("n").alias("n_prod")
-    )
-    base = t.join(prod, ["stock_code", "model", "target_month"], "left").withColumn(
-        "n_prod", F.coalesce(F.col("n_prod"), F.lit(0)).cast("long")
-    )
+    base = _product_sigma(res, t, scale)
     need_class = base.filter(F.col("n_prod") < policy.min_residuals)
     class_keys = need_class.select("abc_class", "model", "target_month").distinct()
     class_hist = _pool_hist(res.filter(F.col("abc_class").isNotNull()), months, ["abc_class"]).join(
