@@ -236,11 +236,12 @@ def top_products(panel: DataFrame, calendar: Calendar = Calendar(), n: int = 20)
         F.sum("gross_revenue").alias("revenue"),
         F.max("description").alias("description"),
     )
+    totals = per.agg(F.sum("units").alias("_t_units"), F.sum("revenue").alias("_t_revenue"))
     out = None
     for measure in ("units", "revenue"):
-        total = per.select(F.sum(measure)).scalar()
+        total = F.col(f"_t_{measure}")
         order = [F.col(measure).desc(), F.col("stock_code").asc()]
-        top = per.orderBy(*order).limit(n)
+        top = per.orderBy(*order).limit(n).crossJoin(F.broadcast(totals))
         ranked = top.select(
             F.lit(measure).alias("measure"),
             F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -395,10 +396,13 @@ def top_countries(clean: DataFrame, n: int = 10) -> DataFrame:
         F.sum("line_revenue").alias("revenue"),
         F.count_distinct("customer_id").cast("long").alias("customers"),
     )
-    tu = per.select(F.sum("units")).scalar()
-    tr = per.select(F.sum("revenue")).scalar()
+    totals = per.agg(F.sum("units").alias("_tu"), F.sum("revenue").alias("_tr"))
     order = [F.col("units").desc(), F.col("country").asc()]
-    top = per.withColumn("units_share", share0(F.col("units"), tu)).withColumn("revenue_share", share0(F.col("revenue"), tr))
+    top = (
+        per.crossJoin(F.broadcast(totals))
+        .withColumn("units_share", share0(F.col("units"), F.col("_tu")))
+        .withColumn("revenue_share", share0(F.col("revenue"), F.col("_tr")))
+    )
     return _top_ranked(top, order, n, ["country", "units", "revenue", "customers", "units_share", "revenue_share"])
 
 

@@ -78,12 +78,14 @@ def monthly_aggregate(clean: DataFrame, with_description: bool = True) -> DataFr
 def zero_fill(monthly: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     """A row per product and month from first sale to the later of the calendar's and the data's end."""
     m = monthly.withColumn("month_idx", month_index(F.col("month")))
-    data_end = m.select(F.max("month_idx")).scalar()
-    end = F.greatest(F.lit(to_index(calendar.partial_month)), data_end)
     firsts = m.groupBy("stock_code").agg(
-        F.min("month_idx").alias("_first"), F.max("description").alias("_desc")
+        F.min("month_idx").alias("_first"), F.max("month_idx").alias("_last"), F.max("description").alias("_desc")
     )
-    dense = firsts.select(
+    # The data's last month, as a one-row aggregate joined to every product:
+    # the plan stays lazy and both branches share one shuffle of ``firsts``.
+    data_end = firsts.agg(F.max("_last").alias("_data_end"))
+    end = F.greatest(F.lit(to_index(calendar.partial_month)), F.col("_data_end"))
+    dense = firsts.crossJoin(F.broadcast(data_end)).select(
         "stock_code",
         "_desc",
         F.explode(F.sequence(F.col("_first"), F.greatest(F.col("_first"), end))).alias("month_idx"),

@@ -124,13 +124,13 @@ def source_overlap(raw: DataFrame) -> DataFrame:
     )
     shared_months = per.groupBy("month").agg(F.count_distinct("source_sheet").alias("_n")).filter(F.col("_n") > 1)
     shared = per.join(shared_months.select("month"), "month", "left_semi")
-    any_shared = shared_months.select(F.count(F.lit(1))).scalar()
+    any_shared = shared_months.agg(F.count(F.lit(1)).alias("_k"))
     inv = d.groupBy("inv").agg(F.count_distinct("source_sheet").alias("_n")).filter(F.col("_n") > 1)
     inv_n = inv.agg(F.count(F.lit(1)).alias("_i"))
     none = F.lit(None).cast("string")
     sheet_rows = sheets.select(F.lit("sheet").alias("kind"), "source_sheet", none.alias("month"), "rows", "first_month", "last_month")
     month_rows = shared.select(F.lit("shared_month").alias("kind"), "source_sheet", "month", "rows", none.alias("first_month"), none.alias("last_month"))
-    inv_row = inv_n.withColumn("_k", any_shared).select(
+    inv_row = inv_n.crossJoin(any_shared).select(
         F.lit("shared_invoices").alias("kind"),
         none.alias("source_sheet"),
         none.alias("month"),
