@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space, tabs and newlines included (Spark's trim keeps tabs).
-EDGE_WHITESPACE = r"^\s+|\s+$"
+# White-space characters stripped from both ends: space, tab, newline, vertical
+# tab, form feed and carriage return (the regex class \s). Spark's one-argument
+# trim removes spaces only.
+EDGE_WHITESPACE = " \t\n\x0b\f\r"
 
 
 def strip(col: Column) -> Column:
-    return F.regexp_replace(col, EDGE_WHITESPACE, "")
+    """``col`` without leading or trailing white space; a character-set trim, not a regex."""
+    return F.trim(col, F.lit(EDGE_WHITESPACE))
 
 
 def normal_code(col: Column) -> Column:
