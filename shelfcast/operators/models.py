@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -28,6 +29,7 @@ from shelfcast.params import B1, B2, B3, FEATURE_COLUMNS, M1, M2, M3, M4, BoostP
 
 LINEAR_COLUMNS = tuple(c for c in FEATURE_COLUMNS if c != "rolling_mean_3")
 CHECKPOINT_EVERY = 10
+SAVE_THREADS = 8
 
 
 def assembler(columns: tuple[str, ...] = FEATURE_COLUMNS) -> VectorAssembler:
@@ -50,15 +52,17 @@ class PoissonBoostModel:
 
     def save(self, spark, path: str) -> None:
         """Write every tree and a small metadata record under ``path``."""
-        for i, t in enumerate(self.trees):
-            t.write().overwrite().save(f"{path}/tree_{i:04d}")
+        # Each tree writes its own small folder; the writes are independent jobs.
+        with ThreadPoolExecutor(max_workers=SAVE_THREADS) as pool:
+            list(pool.map(lambda it: it[1].write().overwrite().save(f"{path}/tree_{it[0]:04d}"), enumerate(self.trees)))
         meta = json.dumps({"base": self.base, "rate": self.rate, "n_trees": len(self.trees)})
         spark.createDataFrame([(meta,)], "meta string").write.mode("overwrite").json(f"{path}/meta")
 
     @classmethod
     def load(cls, spark, path: str) -> "PoissonBoostModel":
         meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
-        trees = [DecisionTreeRegressionModel.load(f"{path}/tree_{i:04d}") for i in range(meta["n_trees"])]
+        with ThreadPoolExecutor(max_workers=SAVE_THREADS) as pool:
+            trees = list(pool.map(lambda i: DecisionTreeRegressionModel.load(f"{path}/tree_{i:04d}"), range(meta["n_trees"])))
         return cls(meta["base"], meta["rate"], trees)
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -132,11 +136,14 @@ def fit_predict(model_id: str, train: DataFrame, score: DataFrame, params: Model
     """
     tr, sc = _typed(train), _typed(score)
     if model_id == M2:
-        tr = assembler().transform(tr)
+        tr = assembler().transform(tr).persist()
         sc = assembler().transform(sc)
-        model, out = fit_poisson_boost(tr.persist(), sc, params.poisson, params.max_bins, params.seed)
+        model, out = fit_poisson_boost(tr, sc, params.poisson, params.max_bins, params.seed)
+        tr.unpersist()
         return model, out.withColumnRenamed("prediction", "prediction_raw").drop("features", "label")
-    fitted = estimator(model_id, params).fit(tr.persist())
+    tr = tr.persist()
+    fitted = estimator(model_id, params).fit(tr)
+    tr.unpersist()
     return fitted, fitted.transform(sc).withColumnRenamed("prediction", "prediction_raw").drop("features", "label")
 
 

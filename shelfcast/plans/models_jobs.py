@@ -70,15 +70,20 @@ def model_holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return metrics.holdout_overall(holdout_predictions(spark, root).drop("train_negative_share"))
 
 
-def model_backtest(spark: SparkSession, root: str, params: ModelParams = PARAMS, workers: int = 4) -> DataFrame:
+# Longest fits first, so the slowest ones do not start last.
+FIT_ORDER = (M2, M3, M4, M1)
+
+
+def model_backtest(spark: SparkSession, root: str, params: ModelParams = PARAMS, workers: int = 8) -> DataFrame:
     """Refit every learned model at each origin on targets up to the origin; score the next month.
 
-    Fits are independent distributed jobs; a few run at once so small fits
-    overlap instead of queueing.
+    Fits are independent distributed jobs; several run at once so the small
+    jobs of one fit overlap with those of others instead of queueing, and the
+    longest fits start first.
     """
     led = Ledger.of(spark, root)
     origins = month_range(*led.split.origins)
-    jobs = [(o, m) for o in origins for m in LEARNED_IDS]
+    jobs = [(o, m) for m in FIT_ORDER for o in origins]
 
     def one(job):
         origin, model_id = job
