@@ -93,6 +93,38 @@ def _product_sigma(res: DataFrame, targets: DataFrame, scale: float) -> DataFram
     return j.withColumn("s_prod", s_prod).drop("_res", "_vals", "_med", "_dev")
 
 
+def _residuals_and_targets(backtest: DataFrame, abc: DataFrame, targets: DataFrame):
+    """Residuals with month index and class; targets with class; the planned months."""
+    classes = abc.select("stock_code", "abc_class")
+    res = (
+        backtest.filter(F.col("residual").isNotNull())
+        .select("stock_code", "model", month_index(F.col("target_month")).alias("_r_idx"), F.col("residual").cast("double").alias("e"))
+    )
+    res = res.join(classes, "stock_code", "left")
+    t = targets.select("stock_code", "target_month", "model").join(classes, "stock_code", "left")
+    months = t.select("target_month").distinct().withColumn("_t_idx", month_index(F.col("target_month")))
+    return res, t, months
+
+
+def _choose_level(base: DataFrame, cls: DataFrame, glob: DataFrame, policy: PolicyConfig) -> DataFrame:
+    """Pick product, class or global sigma per target row by the residual counts."""
+    j = base.join(cls, ["abc_class", "model", "target_month"], "left").join(glob, ["model", "target_month"], "left")
+    use_prod = F.col("n_prod") >= policy.min_residuals
+    use_cls = F.coalesce(F.col("n_cls"), F.lit(0)) >= policy.min_residuals
+    sigma = F.when(use_prod, F.col("s_prod")).when(use_cls, F.col("s_cls")).otherwise(F.col("s_glob"))
+    source = F.when(use_prod, "product").when(use_cls, "abc_group").otherwise("global")
+    return j.select(
+        "stock_code",
+        "target_month",
+        "model",
+        sigma.alias("sigma"),
+        source.alias("sigma_source"),
+        F.col("n_prod").alias("n_residuals_product"),
+        "abc_class",
+        (sigma == 0).alias("zero_mad"),
+    )
+
+
 def sigma_table(
     backtest: DataFrame,
     abc: DataFrame,
@@ -103,18 +135,10 @@ def sigma_table(
 
     ``targets`` lists the rows to plan; residuals come from ``backtest``. Class
     and global levels are computed only for (model, month) pairs in
-    ``targets``.
+    ``targets`` where some product falls back to them.
     """
-    classes = abc.select("stock_code", "abc_class")
-    res = (
-        backtest.filter(F.col("residual").isNotNull())
-        .select("stock_code", "model", month_index(F.col("target_month")).alias("_r_idx"), F.col("residual").cast("double").alias("e"))
-    )
-    res = res.join(classes, "stock_code", "left")
-    t = targets.select("stock_code", "target_month", "model").join(classes, "stock_code", "left")
-    months = t.select("target_month").distinct().withColumn("_t_idx", month_index(F.col("target_month")))
+    res, t, months = _residuals_and_targets(backtest, abc, targets)
     scale = policy.mad_scale
-
     base = _product_sigma(res, t, scale)
     need_class = base.filter(F.col("n_prod") < policy.min_residuals)
     class_keys = need_class.select("abc_class", "model", "target_month").distinct()
@@ -133,21 +157,7 @@ def sigma_table(
     glob = robust_sigma_from_hist(glob_hist, ["model", "target_month"], scale).select(
         "model", "target_month", F.col("sigma").alias("s_glob")
     )
-    j = base.join(cls, ["abc_class", "model", "target_month"], "left").join(glob, ["model", "target_month"], "left")
-    use_prod = F.col("n_prod") >= policy.min_residuals
-    use_cls = F.coalesce(F.col("n_cls"), F.lit(0)) >= policy.min_residuals
-    sigma = F.when(use_prod, F.col("s_prod")).when(use_cls, F.col("s_cls")).otherwise(F.col("s_glob"))
-    source = F.when(use_prod, "product").when(use_cls, "abc_group").otherwise("global")
-    return j.select(
-        "stock_code",
-        "target_month",
-        "model",
-        sigma.alias("sigma"),
-        source.alias("sigma_source"),
-        F.col("n_prod").alias("n_residuals_product"),
-        "abc_class",
-        (sigma == 0).alias("zero_mad"),
-    )
+    return _choose_level(base, cls, glob, policy)
 
 
 def approx_sigma_table(
@@ -159,42 +169,35 @@ def approx_sigma_table(
 ) -> DataFrame:
     """As ``sigma_table``, with mergeable approximate medians for the class and global pools.
 
-    Product pools stay exact (they are small by construction). Pooled medians
-    use ``percentile_approx`` sketches, whose rank error is about 1/accuracy.
+    Product pools stay exact (they are bounded by the calendar). Pooled
+    medians use ``percentile_approx`` sketches, whose rank error is about
+    1/accuracy; pool sizes, which pick the level, are exact counts.
     """
-    exact = sigma_table(backtest, abc, targets, policy)
-    classes = abc.select("stock_code", "abc_class")
-    res = backtest.filter(F.col("residual").isNotNull()).select(
-        "stock_code", "model", month_index(F.col("target_month")).alias("_r_idx"), F.col("residual").cast("double").alias("e")
-    ).join(classes, "stock_code", "left")
-    months = exact.select("target_month").distinct().withColumn("_t_idx", month_index(F.col("target_month")))
+    res, t, months = _residuals_and_targets(backtest, abc, targets)
+    scale = float(policy.mad_scale)
+    base = _product_sigma(res, t, policy.mad_scale)
+    need_class = base.filter(F.col("n_prod") < policy.min_residuals)
     pooled = res.join(F.broadcast(months), F.col("_r_idx") < F.col("_t_idx"))
 
-    def approx(keys: list[str]) -> DataFrame:
-        med = pooled.groupBy(*keys).agg(F.percentile_approx("e", 0.5, accuracy).alias("_m"))
-        dev = pooled.join(med, keys).groupBy(*keys).agg(
+    def approx(pool: DataFrame, keys: list[str], needed: DataFrame) -> DataFrame:
+        rows = pool.join(needed, keys, "left_semi")
+        med = rows.groupBy(*keys).agg(
+            F.percentile_approx("e", 0.5, accuracy).alias("_m"), F.count(F.lit(1)).cast("long").alias("_n")
+        )
+        dev = rows.join(med.select(*keys, "_m"), keys).groupBy(*keys).agg(
             F.percentile_approx(F.abs(F.col("e") - F.col("_m")), 0.5, accuracy).alias("_mad")
         )
-        return dev.select(*keys, (F.lit(float(policy.mad_scale)) * F.col("_mad")).alias("_s"))
-
-    cls = approx(["abc_class", "model", "target_month"]).withColumnRenamed("_s", "_s_cls")
-    glob = approx(["model", "target_month"]).withColumnRenamed("_s", "_s_glob")
-    j = exact.join(cls, ["abc_class", "model", "target_month"], "left").join(glob, ["model", "target_month"], "left")
-    sigma = (
-        F.when(F.col("sigma_source") == "abc_group", F.col("_s_cls"))
-        .when(F.col("sigma_source") == "global", F.col("_s_glob"))
-        .otherwise(F.col("sigma"))
-    )
-    return j.select(
-        "stock_code",
-        "target_month",
-        "model",
-        sigma.alias("sigma"),
-        "sigma_source",
-        "n_residuals_product",
-        "abc_class",
-        (sigma == 0).alias("zero_mad"),
+        return med.join(dev, keys).select(*keys, (F.lit(scale) * F.col("_mad")).alias("_s"), "_n")
+
+    class_keys = ["abc_class", "model", "target_month"]
+    cls = approx(
+        pooled.filter(F.col("abc_class").isNotNull()), class_keys, need_class.select(*class_keys).distinct()
+    ).select(*class_keys, F.col("_s").alias("s_cls"), F.col("_n").alias("n_cls"))
+    glob_keys = ["model", "target_month"]
+    glob = approx(pooled, glob_keys, need_class.select(*glob_keys).distinct()).select(
+        *glob_keys, F.col("_s").alias("s_glob")
     )
+    return _choose_level(base, cls, glob, policy)
 
 
 def sigma_summary(sigma: DataFrame) -> DataFrame:
