@@ -157,8 +157,12 @@ def derive_contract(panel: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("n_rows"),
         F.count_distinct("stock_code").cast("long").alias("n_products"),
     )
-    observed = [obs.select(c).scalar().alias(c) for c in ("first_month", "last_month", "n_rows", "n_products")]
-    return s.select("o", "column", "spark_type", "nullable", "minimum", "pattern", *observed).orderBy("o").drop("o")
+    return (
+        s.crossJoin(obs)
+        .select("o", "column", "spark_type", "nullable", "minimum", "pattern", "first_month", "last_month", "n_rows", "n_products")
+        .orderBy("o")
+        .drop("o")
+    )
 
 
 def contract_document(contract_rows: list[dict]) -> str:
