@@ -298,14 +298,13 @@ def cleaning_waterfall(
     norm = normalised_view(raw, calendar)
     tagged = tag_drop_step(norm, exclusions, rules)
     money = F.col("quantity").cast("decimal(20,0)") * F.col("price").cast("decimal(24,8)")
-    removed_filters = (
-        tagged.filter(F.col("drop_step").isNotNull())
-        .groupBy("drop_step")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum("quantity").alias("units"),
-            F.sum(money).alias("revenue"),
-        )
+    # One aggregate per drop step gives the lines removed by steps 5..8 and, as
+    # step 0, the survivors; intake totals are their sum, so the ledger is read
+    # once for the filters and once for the repeat collapse.
+    by_step = tagged.groupBy(F.coalesce(F.col("drop_step"), F.lit(0)).alias("drop_step")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("quantity").alias("units"),
+        F.sum(money).alias("revenue"),
     )
     repeats = collapse_repeats(tagged.filter(F.col("drop_step").isNull()))
     extra = F.col("copies") - 1
@@ -315,43 +314,28 @@ def cleaning_waterfall(
         F.sum(extra * F.col("quantity")).alias("units"),
         F.sum(extra.cast("decimal(20,0)") * money).alias("revenue"),
     )
-    totals = norm.agg(
-        F.lit(0).alias("drop_step"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("quantity").alias("units"),
-        F.sum(money).alias("revenue"),
-    )
-    removed = removed_filters.unionByName(removed_repeats)
-    steps = spark.createDataFrame(list(STEPS), "step_no int, step string, rule string")
+    removed = by_step.unionByName(removed_repeats)
+    steps = spark.createDataFrame([(0, None, None), *STEPS], "step_no int, step string, rule string")
     per_step = steps.join(removed, steps["step_no"] == removed["drop_step"], "left").select(
         "step_no",
         "step",
         "rule",
         F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows_removed"),
         F.coalesce(F.col("units"), F.lit(0)).cast("long").alias("units_removed"),
-        F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(38,8)")).alias("revenue_removed"),
-    )
-    # Eleven rows (totals and ten steps): a single-task window is bounded by the step count.
-    head = totals.select(
-        F.lit(0).alias("step_no"),
-        F.lit(None).cast("string").alias("step"),
-        F.lit(None).cast("string").alias("rule"),
-        F.col("rows").cast("long").alias("rows_removed"),
-        F.col("units").cast("long").alias("units_removed"),
-        F.col("revenue").cast("decimal(38,8)").alias("revenue_removed"),
+        F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(38,8)").alias("revenue_removed"),
     )
+    # Eleven rows (survivors and ten steps): a single-task window is bounded by the step count.
     everything = Window.partitionBy()
     upto = Window.orderBy("step_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.orderBy("step_no").rowsBetween(Window.unboundedPreceding, -1)
     head_only = F.col("step_no") == 0
+    intake = F.col("step_no") != 9
     chain = (
-        per_step.withColumn("revenue_removed", F.col("revenue_removed").cast("decimal(38,8)"))
-        .unionByName(head)
-        .withColumns(
+        per_step.withColumns(
             {
-                "t_rows": F.max(F.when(head_only, F.col("rows_removed"))).over(everything),
-                "t_units": F.max(F.when(head_only, F.col("units_removed"))).over(everything),
-                "t_rev": F.max(F.when(head_only, F.col("revenue_removed"))).over(everything),
+                "t_rows": F.sum(F.when(intake, F.col("rows_removed"))).over(everything),
+                "t_units": F.sum(F.when(intake, F.col("units_removed"))).over(everything),
+                "t_rev": F.sum(F.when(intake, F.col("revenue_removed"))).over(everything),
                 "rm_rows": F.when(head_only, F.lit(0)).otherwise(F.col("rows_removed")),
                 "rm_units": F.when(head_only, F.lit(0)).otherwise(F.col("units_removed")),
                 "rm_rev": F.when(head_only, F.lit(0).cast("decimal(38,8)")).otherwise(F.col("revenue_removed")),
