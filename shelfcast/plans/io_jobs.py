@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,21 +12,11 @@ from shelfcast.operators.validation import PANEL_TYPES
 from shelfcast.params import BASELINE_IDS
 from shelfcast.plans import core
 from shelfcast.plans.ledger import Ledger
-from shelfcast.session import checkpoint_root
+from shelfcast.session import scratch_folder
 from shelfcast.sources import files, intake, sample
 from shelfcast.sources.tables import EXCLUSIONS, LEDGER, TEXT_EXPORT, table_path
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for this run's outputs under the session's shared checkpoint folder."""
-    base = checkpoint_root(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        return f"{base.rstrip('/')}/{name}-{files.new_run_id()}"
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
-
-
 def raw_intake(spark: SparkSession, root: str) -> DataFrame:
     led = Ledger.of(spark, root)
     return intake.raw_intake(led.raw, led.text)

@@ -5,7 +5,9 @@ first use. The small core tables (panel, features, back-test, classes) are
 materialised once with a reliable checkpoint in the session's checkpoint
 folder: later stages then read a short lineage, and a lost executor costs a
 re-read, not a rerun of the cleaning chain. Clean lines, which grow with the
-data, are never cached; queries over them stream from the parquet scan.
+data, are written once as a Parquet table partitioned by month under the same
+folder (never held in memory); the panel and every analysis of clean lines
+read that table instead of repeating the repeat collapse over the ledger.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.months import shift
 from shelfcast.operators import baselines, cleaning, features, inventory, metrics, panel, sigma
 from shelfcast.params import B2, BASELINE_IDS, Calendar, CleaningRules, GateConfig, PolicyConfig, SplitConfig
-from shelfcast.session import ensure_checkpoint_dir
-from shelfcast.sources import tables
+from shelfcast.session import ensure_checkpoint_dir, scratch_folder
+from shelfcast.sources import files, tables
 
 _LOCK = threading.Lock()
 _LEDGERS: dict[tuple[str, str], "Ledger"] = {}
@@ -73,7 +75,14 @@ class Ledger:
     # Cleaning -------------------------------------------------------------
     @property
     def clean(self) -> DataFrame:
-        return cleaning.clean_transactions(self.raw, self.exclusions, self.calendar, self.rules)
+        return self._memo(
+            "clean",
+            lambda: files.parquet_roundtrip(
+                cleaning.clean_transactions(self.raw, self.exclusions, self.calendar, self.rules),
+                scratch_folder(self.spark, "clean-lines"),
+                partition_by=("month",),
+            ),
+        )
 
     @property
     def returns(self) -> DataFrame:

@@ -9,6 +9,8 @@ none configured.
 from __future__ import annotations
 
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +62,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """Folder under which restartable jobs keep their progress and stream state."""
     return ensure_checkpoint_dir(spark)
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for this run's outputs under the session's shared checkpoint folder."""
+    base = checkpoint_root(spark)
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    if "://" in base:
+        stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+        return f"{base.rstrip('/')}/{name}-{stamp}"
+    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)

@@ -58,6 +58,21 @@ def export_csv(df: DataFrame, path: str, order: list[str], decimals: int = 4) ->
     df.orderBy(*order).select(*cols).write.mode("overwrite").option("header", "true").csv(path)
 
 
+def parquet_roundtrip(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as Parquet (partitioned by the given columns) and read it back.
+
+    The written table is the cut point of a long chain: later queries read
+    it instead of recomputing the chain, and it survives lost executors. The
+    schema and column order are kept; partition values are not re-typed.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an exported CSV with an explicit schema, so '01234' and '2010-03' stay text."""
     return spark.read.option("header", "true").schema(schema).csv(path)
