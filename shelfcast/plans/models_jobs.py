@@ -24,11 +24,24 @@ def _train_rows(led: Ledger, last_target: str) -> DataFrame:
 
 
 def holdout_fit(led: Ledger, model_id: str, params: ModelParams = PARAMS):
-    """One fit on the training range scored on the whole hold-out; returns (model, predictions, negative share)."""
+    """One fit on the training range scored on the whole hold-out; returns (model, predictions, negative share).
+
+    With the fixed settings the fit is kept on the ledger's chain, so the
+    single-model queries and the seven-candidate table share one fit per model.
+    """
+    if params == PARAMS:
+        return led._memo(f"holdout_fit:{model_id}", lambda: _holdout_fit(led, model_id, params))
+    return _holdout_fit(led, model_id, params)
+
+
+def _holdout_fit(led: Ledger, model_id: str, params: ModelParams):
     train = _train_rows(led, led.split.train[1])
     test = led.features.filter(F.col("target_month").between(*led.split.holdout))
     model, scored = models.fit_predict(model_id, train, test, params)
     preds = materialise(models.to_predictions(scored, model_id))
+    if isinstance(model, models.PoissonBoostModel):
+        # exp() of the boosted score: never negative, no need to rescore the training rows.
+        return model, preds, 0.0
     neg = models.apply_model(model, model_id, train).agg(
         F.avg((F.col("prediction_raw") < 0).cast("double")).alias("s")
     ).first()["s"]
