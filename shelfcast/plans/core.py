@@ -48,6 +48,13 @@ def build_panel(spark: SparkSession, root: str) -> DataFrame:
     return Ledger.of(spark, root).panel
 
 
+def orphan_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Returned units per (code, month) with no panel row: returns of codes never sold
+    as inventory, or before a product's first sale, which the panel cannot carry."""
+    led = Ledger.of(spark, root)
+    return panel.orphan_returns(led.panel, led.returns)
+
+
 def active_mask(spark: SparkSession, root: str) -> DataFrame:
     led = Ledger.of(spark, root)
     return panel.active_mask(led.panel, led.split.k)

@@ -333,6 +333,11 @@ BUILD_PANEL_SQL = _with(
     """SELECT month, stock_code, description, units_sold, gross_revenue, avg_unit_price, invoice_count, sale_line_count,
               customer_count, max_line_qty, returned_units, is_partial_month FROM panel""",
 )
+ORPHAN_RETURNS_SQL = _with(
+    CTE_PANEL,
+    """SELECT r.stock_code, r.month, CAST(r.returned_units AS BIGINT) AS returned_units
+       FROM retm r ANTI JOIN panel p ON p.stock_code = r.stock_code AND p.month = r.month""",
+)
 ACTIVE_MASK_SQL = _with(
     CTE_PANEL,
     """SELECT stock_code, month,
@@ -735,6 +740,7 @@ STREAM_MONTHLY_DEMAND_SQL = _with(
 )
 
 ORACLES = {
+    "orphan_returns": ORPHAN_RETURNS_SQL,
     "stream_monthly_demand": STREAM_MONTHLY_DEMAND_SQL,
     "clean_transactions": CLEAN_TRANSACTIONS_SQL,
     "returns_lines": RETURNS_LINES_SQL,
