@@ -282,3 +282,21 @@ def test_policy_rejects_non_positive_z(spark):
 
 def test_policy_config_defaults():
     assert PolicyConfig().z == 1.645
+
+
+def test_orphan_returns_are_reported_not_attached(spark):
+    rows = [
+        line(code="30001", when=datetime(2022, 5, 2)),
+        line(invoice="C1", code="30001", qty=-3, when=datetime(2022, 4, 2)),
+        line(invoice="C2", code="30001", qty=-2, when=datetime(2022, 6, 2)),
+        line(invoice="C3", code="POST", qty=-1, when=datetime(2022, 6, 2)),
+    ]
+    raw = raw_df(spark, rows)
+    clean = cleaning.clean_transactions(raw, excl_df(spark))
+    returns = cleaning.returns_lines(raw)
+    p = panel.build_panel(clean, returns)
+    got = {(r["stock_code"], r["month"]): r["returned_units"] for r in panel.orphan_returns(p, returns).collect()}
+    # The April return precedes the first sale and POST is never stock: neither has a panel row.
+    assert got == {("30001", "2022-04"): 3, ("POST", "2022-06"): 1}
+    attached = p.filter((F.col("stock_code") == "30001") & (F.col("month") == "2022-06")).first()
+    assert attached["returned_units"] == 2
