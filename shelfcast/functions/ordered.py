@@ -91,7 +91,8 @@ def grouped_quantiles(
 
     Linear interpolation between order statistics at 0-based position
     (n - 1) * q. The window per group spans the group's distinct values, not
-    its rows. Returns group columns, ``q`` and ``value``.
+    its rows. Returns group columns, ``q``, ``value`` and ``n`` (the group's
+    total count).
     """
     w = Window.partitionBy(*group_cols).orderBy(value)
     cum = hist.withColumn(
@@ -126,4 +127,5 @@ def _pick(cum: DataFrame, group_cols: list[str], value: str, count: str, qs: lis
         *group_cols,
         "q",
         (F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).cast("double").alias("value"),
+        F.col("_n").cast("long").alias("n"),
     )

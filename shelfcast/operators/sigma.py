@@ -32,14 +32,15 @@ SIGMA_COLUMNS = (
 
 def robust_sigma_from_hist(hist: DataFrame, group_cols: list[str], scale: float) -> DataFrame:
     """Exact MAD sigma per group from a (group, e, cnt) histogram; returns group, sigma, n."""
-    med = grouped_quantiles(hist, group_cols, "e", "cnt", [0.5]).select(*group_cols, F.col("value").alias("_med"))
+    med = grouped_quantiles(hist, group_cols, "e", "cnt", [0.5]).select(*group_cols, F.col("value").alias("_med"), "n")
     dev = (
-        hist.join(med, group_cols)
+        hist.join(med.drop("n"), group_cols)
         .groupBy(*group_cols, F.abs(F.col("e") - F.col("_med")).alias("e"))
         .agg(F.sum("cnt").alias("cnt"))
     )
     mad = grouped_quantiles(dev, group_cols, "e", "cnt", [0.5]).select(*group_cols, F.col("value").alias("_mad"))
-    n = hist.groupBy(*group_cols).agg(F.sum("cnt").cast("long").alias("n"))
+    # Every group has a median row, and its total count comes with it.
+    n = med.select(*group_cols, "n")
     return n.join(mad, group_cols, "left").select(
         *group_cols, (F.lit(float(scale)) * F.col("_mad")).alias("sigma"), "n"
     )
