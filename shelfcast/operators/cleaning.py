@@ -171,7 +171,7 @@ def collapse_repeats(lines: DataFrame) -> DataFrame:
     group; the book name is aggregated as its integer rank.
     """
     keys = [*LINE_KEY, "month", "is_partial_month"]
-    ranked = _label_rank(lines, "source_sheet")
+    ranked = _label_rank(lines, "source_sheet", MAX_RANKED_LABELS)
     if ranked is None:
         return lines.groupBy(*keys).agg(
             F.min("source_sheet").alias("source_sheet"), F.count(F.lit(1)).alias("copies")

@@ -300,3 +300,16 @@ def test_orphan_returns_are_reported_not_attached(spark):
     assert got == {("30001", "2022-04"): 3, ("POST", "2022-06"): 1}
     attached = p.filter((F.col("stock_code") == "30001") & (F.col("month") == "2022-06")).first()
     assert attached["returned_units"] == 2
+
+
+def test_repeat_collapse_same_with_many_book_labels(spark, monkeypatch):
+    rows = [line(sheet="book_2"), line(sheet="book_1"), line(invoice="500002", sheet="book_3"), line(invoice="500003", sheet=None)]
+    norm = cleaning.normalise_keys(raw_df(spark, rows))
+    ranked = sorted(map(tuple, cleaning.collapse_repeats(norm).collect()))
+    # Past the label bound the collapse keeps the smallest name with a sort-based minimum instead.
+    monkeypatch.setattr(cleaning, "MAX_RANKED_LABELS", 1)
+    assert cleaning._label_rank(norm, "source_sheet", 1) is None
+    unranked = sorted(map(tuple, cleaning.collapse_repeats(norm).collect()))
+    assert ranked == unranked
+    books = {r[0]: r[8] for r in ranked}
+    assert books == {"500001": "book_1", "500002": "book_3", "500003": None}
