@@ -144,7 +144,13 @@ def tune_grid(
     params: ModelParams = PARAMS,
     models_to_tune: tuple[str, ...] = (M2, M3, M4),
 ) -> DataFrame:
-    """Pooled validation-fold wMAPE for every (rate, leaves, trees) setting of each boosted model."""
+    """Pooled validation-fold wMAPE for every (rate, leaves, trees) setting of each boosted model.
+
+    This runs one distributed fit per model, setting and fold (405 with the
+    default grid), one after another. Each boosted tree costs several small
+    Spark jobs, so the full grid takes hours; growing the trees of every fold
+    and setting in shared passes is the way to make it routine.
+    """
     from shelfcast.params import BoostParams
 
     led = Ledger.of(spark, root)
