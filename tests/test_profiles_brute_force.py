@@ -44,3 +44,46 @@ def test_raw_calendar_profile(spark, sf0001, raw_pd):
     part = got[got["grain"] == "partial_share"].iloc[0]
     assert part["rows"] == months.loc["2023-03", "rows"]
     assert part["share"] == pytest.approx(months.loc["2023-03", "rows"] / len(raw_pd))
+
+
+def _strip(s: pd.Series) -> pd.Series:
+    return s.str.replace(r"^\s+|\s+$", "", regex=True)
+
+
+def test_source_overlap(spark, sf001):
+    raw = pd.read_parquet(os.path.join(sf001, "invoice_lines.parquet"))
+    got = analyses.source_overlap(spark, sf001).toPandas()
+    month = pd.to_datetime(raw["invoice_date"]).dt.strftime("%Y-%m")
+    per = raw.assign(month=month).groupby(["month", "source_sheet"]).size()
+    sheets = got[got["kind"] == "sheet"].set_index("source_sheet")
+    for book, rows in raw.groupby("source_sheet").size().items():
+        assert sheets.loc[book, "rows"] == rows
+        assert sheets.loc[book, "first_month"] == month[raw["source_sheet"] == book].min()
+        assert sheets.loc[book, "last_month"] == month[raw["source_sheet"] == book].max()
+    books_per_month = per.reset_index().groupby("month")["source_sheet"].nunique()
+    shared = set(books_per_month[books_per_month > 1].index)
+    got_shared = got[got["kind"] == "shared_month"]
+    assert set(got_shared["month"]) == shared
+    for _, r in got_shared.iterrows():
+        assert r["rows"] == per.loc[(r["month"], r["source_sheet"])]
+    books_per_invoice = raw.assign(inv=_strip(raw["invoice"])).groupby("inv")["source_sheet"].nunique()
+    want = int((books_per_invoice > 1).sum()) if shared else 0
+    assert got[got["kind"] == "shared_invoices"].iloc[0]["rows"] == want
+
+
+def test_cancellation_profile(spark, sf001):
+    raw = pd.read_parquet(os.path.join(sf001, "invoice_lines.parquet"))
+    got = analyses.cancellation_profile(spark, sf001).toPandas()
+    inv = _strip(raw["invoice"])
+    canc = inv.str.startswith("C").fillna(False)
+    adj = inv.str.startswith("A").fillna(False)
+    s = got[got["kind"] == "summary"].iloc[0]
+    assert s["cancellation_invoices"] == inv[canc].nunique()
+    assert s["cancellation_rows"] == canc.sum()
+    assert s["row_share"] == pytest.approx(canc.sum() / len(raw))
+    assert s["cancelled_units"] == raw.loc[canc, "quantity"].abs().sum()
+    assert s["adjustment_rows"] == adj.sum()
+    lines = got[got["kind"] == "adjustment"]
+    assert len(lines) == adj.sum()
+    assert set(lines["price_sign"]) <= {-1, 0, 1}
+    assert sorted(lines["price"]) == sorted(raw.loc[adj, "price"])
