@@ -48,3 +48,32 @@ def test_sigma_summary(spark, sf0001):
         if len(vals):
             assert r["median_sigma"] == pytest.approx(float(np.median(vals)))
     assert len(got) == sig.groupby(["model", "target_month"]).ngroups
+
+
+@pytest.mark.parametrize(
+    "text,classes,positive,uncertain",
+    [("lantern", ("A", "B"), True, False), ("", ("A", "B", "C"), False, False), ("(", ("A", "B", "C"), False, False),
+     ("mug", ("A", "B", "C"), False, True)],
+)
+def test_plan_search_by_brute_force(spark, sf0001, text, classes, positive, uncertain):
+    from shelfcast.operators import inventory
+    from shelfcast.plans.ledger import Ledger
+
+    led = Ledger.of(spark, sf0001)
+    plan = led.plan().toPandas()
+    got = inventory.plan_search(
+        led.plan(), text=text, classes=classes, positive_only=positive, high_uncertainty_only=uncertain
+    ).toPandas()
+    t = text.lower()
+    hit = plan["stock_code"].str.lower().str.contains(t, regex=False, na=False) | plan["description"].str.lower().str.contains(
+        t, regex=False, na=False
+    )
+    keep = hit & plan["abc_class"].isin(classes) & (plan["status"] == inventory.STATUS_FORECAST)
+    if positive:
+        keep &= plan["forecast"] > 0
+    high = (plan["status"] == inventory.STATUS_FORECAST) & (
+        (plan["sigma_source"] != "product") | (plan["uncertainty_ratio"] >= 1.0)
+    )
+    if uncertain:
+        keep &= high
+    assert sorted(got["stock_code"]) == sorted(plan.loc[keep, "stock_code"])
