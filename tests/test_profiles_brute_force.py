@@ -87,3 +87,27 @@ def test_cancellation_profile(spark, sf001):
     assert len(lines) == adj.sum()
     assert set(lines["price_sign"]) <= {-1, 0, 1}
     assert sorted(lines["price"]) == sorted(raw.loc[adj, "price"])
+
+
+def test_portfolio_churn(spark, sf0001):
+    from shelfcast.plans import core
+
+    panel = core.build_panel(spark, sf0001).toPandas()
+    got = analyses.portfolio_churn(spark, sf0001).toPandas().set_index("quarter")
+    selling = panel[panel["units_sold"] > 0]
+    span = selling.groupby("stock_code")["month"].agg(["min", "max"])
+
+    def quarter(m: str) -> str:
+        return f"{m[:4]}Q{(int(m[5:7]) + 2) // 3}"
+
+    quarters = [f"{y}Q{q}" for y in (2021, 2022, 2023) for q in (1, 2, 3, 4) if "2021Q1" <= f"{y}Q{q}" <= "2023Q1"]
+    assert list(got.index) == quarters
+    new = span["min"].map(quarter).value_counts()
+    gone = span["max"].map(quarter).value_counts()
+    for q in quarters:
+        assert got.loc[q, "new_products"] == new.get(q, 0)
+        if q == quarters[-1]:
+            assert pd.isna(got.loc[q, "disappearing_products"])
+        else:
+            assert got.loc[q, "disappearing_products"] == gone.get(q, 0)
+    assert got.loc[quarters[0], "censored_start"] and got.loc[quarters[-1], "censored_end"]
