@@ -111,3 +111,17 @@ def test_portfolio_churn(spark, sf0001):
         else:
             assert got.loc[q, "disappearing_products"] == gone.get(q, 0)
     assert got.loc[quarters[0], "censored_start"] and got.loc[quarters[-1], "censored_end"]
+
+
+def test_units_histogram_counts_every_value_once(spark, sf0001):
+    from shelfcast.plans import core
+
+    values = core.build_panel(spark, sf0001).toPandas()["units_sold"]
+    values = values[values > 0].astype(float).to_numpy()
+    got = analyses.units_histogram(spark, sf0001).toPandas().sort_values("bin")
+    assert got["n"].sum() == len(values)
+    assert len(got) == 39
+    for r in got.itertuples(index=False):
+        last = r.bin == 39
+        inside = (values >= r.lo) & ((values <= r.hi) if last else (values < r.hi))
+        assert r.n == inside.sum()
