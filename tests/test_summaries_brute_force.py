@@ -77,3 +77,37 @@ def test_plan_search_by_brute_force(spark, sf0001, text, classes, positive, unce
     if uncertain:
         keep &= high
     assert sorted(got["stock_code"]) == sorted(plan.loc[keep, "stock_code"])
+
+
+def test_coverage_sample_guarantees(spark, sf001):
+    import pandas as pd
+
+    from shelfcast.plans import io_jobs
+
+    raw = pd.read_parquet(os.path.join(sf001, "invoice_lines.parquet"))
+    excl = pd.read_parquet(os.path.join(sf001, "stock_exclusions.parquet"))
+    sample = io_jobs.coverage_sample(spark, sf001).toPandas()
+    key = list(raw.columns)
+
+    def multiset(df):
+        return df.astype(str).value_counts(subset=key)
+
+    have, avail = multiset(sample), multiset(raw)
+    assert all(have[k] <= avail.get(k, 0) for k in have.index)
+    norm = raw["stock_code"].str.strip().str.upper()
+    listed = set(excl["stock_code"].str.strip().str.upper())
+    s_norm = sample["stock_code"].str.strip().str.upper()
+    assert (s_norm.isin(listed)).sum() == norm.isin(listed).sum()
+    inv = sample["invoice"].str.strip()
+    assert inv.str.startswith("A").sum() == raw["invoice"].str.strip().str.startswith("A").sum()
+    c_avail = raw["invoice"].str.strip().str.startswith("C").sum()
+    assert inv.str.startswith("C").sum() >= min(c_avail, 200)
+    months = pd.to_datetime(sample["invoice_date"]).dt.strftime("%Y-%m")
+    assert set(months) >= {m for m in pd.to_datetime(raw["invoice_date"]).dt.strftime("%Y-%m")}
+    # Whole histories: a product code present through the seeded choice keeps all of its lines.
+    per_code_sample = s_norm.value_counts()
+    per_code_raw = norm.value_counts()
+    whole = [c for c in per_code_sample.index if per_code_sample[c] == per_code_raw[c]]
+    assert len(whole) >= min(210, norm.nunique())
+    again = io_jobs.coverage_sample(spark, sf001).toPandas()
+    assert multiset(again).sort_index().equals(have.sort_index())
