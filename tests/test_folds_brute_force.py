@@ -36,3 +36,32 @@ def test_actual_vs_forecast(spark, sf0001):
             assert abs(g["forecast_total"] - r["f"]) < 1e-6
             assert g["n_rows"] == r["n"]
     assert len(got) == sum(wide[c].notna().groupby(wide["target_month"]).any().sum() for c in wide.columns if c.startswith("pred_"))
+
+
+def test_product_timeline(spark, sf0001):
+    panel = core.build_panel(spark, sf0001).toPandas()
+    bt = core.baseline_backtest(spark, sf0001).toPandas()
+    plan = core.inventory_plan(spark, sf0001).toPandas()
+    got = core.product_timeline(spark, sf0001).toPandas()
+    hist = panel[panel["month"] <= "2023-02"]
+    fc = plan[plan["status"] == "Forecast"]
+    assert len(got) == len(hist) + len(fc)
+    b2 = bt[bt["model"] == "B2_ma3"].set_index(["stock_code", "target_month"])["prediction"]
+    rows = got.set_index(["stock_code", "month"])
+    for r in hist.itertuples(index=False):
+        g = rows.loc[(r.stock_code, r.month)]
+        assert g["actual"] == r.units_sold
+        want = b2.get((r.stock_code, r.month))
+        assert (g["backtest_forecast"] != g["backtest_forecast"] and (want is None or want != want)) or abs(
+            g["backtest_forecast"] - want
+        ) < 1e-9
+    for r in fc.itertuples(index=False):
+        g = rows.loc[(r.stock_code, "2023-03")]
+        assert abs(g["next_forecast"] - r.forecast) < 1e-9
+        assert abs(g["band_high"] - (r.forecast + 1.645 * r.sigma)) < 1e-6
+        assert abs(g["band_low"] - max(0.0, r.forecast - 1.645 * r.sigma)) < 1e-6
+        assert g["target_inventory"] == r.target_inventory
+    selling = hist[hist["units_sold"] > 0].groupby("stock_code")["month"].agg(["min", "max"])
+    for code, s in selling.iterrows():
+        sub = got[got["stock_code"] == code]
+        assert set(sub["first_sale_month"]) == {s["min"]} and set(sub["last_sale_month"]) == {s["max"]}
