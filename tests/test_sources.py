@@ -43,3 +43,70 @@ def test_text_dates_in_two_layouts(spark):
     df = spark.createDataFrame([("2022-03-05 10:00:00",), ("05/03/2022 10:00",), ("2022-02-30 10:00:00",)], "t string")
     got = [r[0] for r in df.select(parse_datetime(F.col("t"))).collect()]
     assert got[0] == got[1] == datetime(2022, 3, 5, 10, 0) and got[2] is None
+
+
+def _py_quantity(t):
+    import re
+
+    if t is None:
+        return None
+    t = t.strip()
+    if re.fullmatch(r"[+-]?\d+", t):
+        return int(t)
+    m = re.fullmatch(r"([+-]?\d+)\.0+", t)
+    return int(m.group(1)) if m else None
+
+
+def _py_price(t):
+    import re
+
+    if t is None:
+        return None
+    t = t.strip()
+    return float(t) if re.fullmatch(r"[+-]?\d+(\.\d+)?", t) else None
+
+
+def _py_date(t):
+    if t is None:
+        return None
+    t = t.strip()
+    for fmt in ("%Y-%m-%d %H:%M:%S", "%d/%m/%Y %H:%M"):
+        try:
+            return datetime.strptime(t, fmt)
+        except ValueError:
+            pass
+    return None
+
+
+def test_raw_intake_parses_text_rows_like_plain_python(spark, sf0001):
+    import os
+
+    import pandas as pd
+
+    from shelfcast.plans import io_jobs
+
+    text = pd.read_parquet(os.path.join(sf0001, "text_extract.parquet"))
+    ledger_rows = len(pd.read_parquet(os.path.join(sf0001, "invoice_lines.parquet")))
+    got = io_jobs.raw_intake(spark, sf0001)
+    assert got.count() == ledger_rows + len(text)
+    typed = got.filter(F.col("source_sheet") == "text_extract").toPandas()
+    want = pd.DataFrame({
+        "invoice": text["invoiceno"],
+        "stock_code": text["stockcode"],
+        "quantity": text["quantity"].map(_py_quantity),
+        "price": text["unitprice"].map(_py_price),
+        "invoice_date": text["invoicedate"].map(_py_date),
+    })
+
+    def rows(df):
+        out = []
+        for r in df.itertuples(index=False):
+            out.append(tuple(None if (v is None or (isinstance(v, float) and v != v) or v is pd.NaT) else v for v in r))
+        return sorted(out, key=repr)
+
+    cols = ["invoice", "stock_code", "quantity", "price", "invoice_date"]
+    got_rows = rows(typed[cols].astype(object).where(typed[cols].notna(), None))
+    want_rows = rows(want[cols].astype(object).where(want[cols].notna(), None))
+    assert len(got_rows) == len(want_rows)
+    mismatches = [(g, w) for g, w in zip(got_rows, want_rows) if repr(g) != repr(w)]
+    assert not mismatches, mismatches[:3]
