@@ -162,7 +162,7 @@ def _search(documents: DataFrame, items: list, rank: int, least_cosine: float, e
         for at in range(0, max(1, len(ids) - STRIDE), STRIDE):  # passages as long as those of the documents
             queries.append(latent[columns[own][at : at + 2 * STRIDE]].sum(0))
             queried.append(i)
-    queries = np.array(queries, np.float32).reshape(len(queries), -1)
+    queries = np.array(queries, np.float32).reshape(len(queries), latent.shape[1])
     norm = np.linalg.norm(queries, axis=1, keepdims=True)
     queries = np.where(norm > 0, queries / np.maximum(norm, 1e-12), 0).T
     model = spark.sparkContext.broadcast((weight, latent, queries, np.array(queried), sought))

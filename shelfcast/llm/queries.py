@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontaminate, lengths, lines, mixing, pii, quality, warc, wavelet
+from shelfcast.llm import caps, decontaminate, lengths, lines, mixing, ngrams, pii, quality, warc, wavelet
 from shelfcast.llm.storage import new_folder
 
 END_ID = 2
@@ -82,3 +82,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item, and which."""
     return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of all embeddings at a cosine of 0.95."""
+    return caps.link_vectors(_table(spark, folder, "embeddings"), 0.95)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word shingles are nine tenths the same."""
+    return ngrams.link_near_copies(_table(spark, folder, "documents"), size=3, similarity="0.9")
