@@ -16,7 +16,7 @@ FILES = os.environ["TOKENIZER_DIR"]
 WORDS = os.path.join(FILES, "word_bpe_49k.json")
 TEXTS = [
     None, "", " \n ", "Hello, World!  it's 12345", "ÀÉ x y é ́a ΑΣ ς", "a\x1cb\x85c", "日本語 テスト", "🙂🙂 ok",
-    "don't <|endoftext|> stop", "word " * 30_000, "x" * 5000, "Hello, World!  it's 12345",
+    "don't <|endoftext|> stop", "mark \x01 a\x01b", "word " * 30_000, "x" * 5000, "Hello, World!  it's 12345",
 ]
 
 
@@ -33,7 +33,6 @@ def test_ids_equal_the_tokenizers(name):
 
 
 def test_table_of_words_is_bounded(monkeypatch):
-    monkeypatch.setattr(Encoder, "SLOTS", 1 << 20)
     monkeypatch.setattr(Encoder, "KEPT_IDS", 64)
     encoder, plain = Encoder(WORDS), Tokenizer.from_file(WORDS)
     for k in range(20):
