@@ -56,6 +56,16 @@ def _blocks(w: words.Words, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return columns[known], first[text] + (known - w.first[text]) // STRIDE, first
 
 
+def _sums(table: np.ndarray, column: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Sum of the table's rows for the columns of each block, of which there are few."""
+    size = np.diff(np.append(start, len(column)))
+    total = table[column[start]]
+    for step in range(1, int(size.max())):
+        more = np.flatnonzero(size > step)
+        total[more] += table[column[start[more] + step]]
+    return total
+
+
 def _common(mask: dict[int, int], n: int, other: list[int]) -> int:
     """Places of an item that a longest common subsequence with ``other`` covers, as bits."""
     free = full = (1 << n) - 1
@@ -133,7 +143,7 @@ def _search(documents: DataFrame, items: list, rank: int, least_cosine: float, e
             column, block = column[use], block[use]
             if len(column):
                 start = np.flatnonzero(np.diff(block, prepend=-1))
-                rows = np.add.reduceat(projected[column], start)
+                rows = _sums(projected, column, start)
                 order = np.argsort(column, kind="stable")
                 ordered = column[order]
                 cut = np.flatnonzero(np.diff(ordered, prepend=-1))
@@ -158,7 +168,7 @@ def _search(documents: DataFrame, items: list, rank: int, least_cosine: float, e
         mask: dict[int, int] = {}
         for k, word in enumerate(ids):
             mask[word] = mask.get(word, 0) | 1 << k
-        sought.append((item.item_id, mask, len(ids)))
+        sought.append((item.item_id, mask, ids))
         for at in range(0, max(1, len(ids) - STRIDE), STRIDE):  # passages as long as those of the documents
             queries.append(latent[columns[own][at : at + 2 * STRIDE]].sum(0))
             queried.append(i)
@@ -169,6 +179,7 @@ def _search(documents: DataFrame, items: list, rank: int, least_cosine: float, e
 
     def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         idf, latent, queries, queried, sought = model.value
+        longest = max((len(ids) for _, _, ids in sought), default=0)
         for batch in batches:
             for at, texts in words.pieces(batch.column("text")):
                 own, column, block, first = split(texts)
@@ -178,29 +189,34 @@ def _search(documents: DataFrame, items: list, rank: int, least_cosine: float, e
                     continue
                 start = np.flatnonzero(np.diff(block, prepend=-1))
                 sums = np.zeros((first[-1] + 1, latent.shape[1]), np.float32)
-                sums[block[start]] = np.add.reduceat(latent[column], start)
+                sums[block[start]] = _sums(latent, column, start)
                 last = np.zeros(len(sums), bool)
                 last[first[1:] - 1] = True
                 passage = sums[:-1] + np.where(last[:-1, None], 0, sums[1:])
                 length = np.linalg.norm(passage, axis=1)
                 some = np.flatnonzero(length > 0)
-                pairs = set()
+                near: dict[int, set[int]] = {}
                 for rows in np.array_split(some, len(some) // 4096 + 1):
-                    near, which = np.nonzero(passage[rows] @ queries >= least_cosine * length[rows, None])
-                    pairs.update(zip(rows[near].tolist(), queried[which].tolist()))
+                    row, which = np.nonzero(passage[rows] @ queries >= least_cosine * length[rows, None])
+                    for place, i in zip(rows[row].tolist(), queried[which].tolist()):
+                        near.setdefault(place, set()).add(i)
                 best: dict[tuple[int, int], float] = {}
-                for place, i in pairs:
+                for place, found in near.items():
                     text = int(np.searchsorted(first, place, side="right")) - 1
-                    item, mask, n = sought[i]
-                    if best.get((text, i), 0) == 1:
-                        continue
-                    middle = int(own.first[text]) + (place - int(first[text])) * STRIDE
-                    region = own.hashes[max(int(own.first[text]), middle - n) : min(int(own.first[text + 1]), middle + 2 * STRIDE + n)]
-                    bits = _common(mask, n, region.tolist())
-                    share = bits.bit_count() / n
-                    tail = min(answer_words, n)
-                    if share >= exact or share >= rephrased and 2 * (bits >> (n - tail)).bit_count() > tail:
-                        best[text, i] = max(share, best.get((text, i), 0))
+                    begin, end = int(own.first[text]), int(own.first[text + 1])
+                    middle = begin + (place - int(first[text])) * STRIDE
+                    around = set(own.hashes[max(begin, middle - longest) : min(end, middle + 2 * STRIDE + longest)].tolist())
+                    for i in found:
+                        item, mask, ids = sought[i]
+                        n = len(ids)
+                        # Words that are nowhere near can't be in a common subsequence.
+                        if sum(map(around.__contains__, ids)) < rephrased * n or best.get((text, i), 0) == 1:
+                            continue
+                        bits = _common(mask, n, own.hashes[max(begin, middle - n) : min(end, middle + 2 * STRIDE + n)].tolist())
+                        share = bits.bit_count() / n
+                        tail = min(answer_words, n)
+                        if share >= exact or share >= rephrased and 2 * (bits >> (n - tail)).bit_count() > tail:
+                            best[text, i] = max(share, best.get((text, i), 0))
                 if best:
                     ids = batch.column("doc_id")
                     yield pa.RecordBatch.from_pydict({
