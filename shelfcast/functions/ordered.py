@@ -1,10 +1,9 @@
 """Global running sums and exact order statistics without a single-task window.
 
 An unpartitioned window (``Window.orderBy(...)``) sends every row to one
-task. Here rows are bucketed by a monotone function of the sort key (bucket
-bounds are quantiles computed once and fixed as literals), each bucket is
-ordered on its own, and bucket offsets — one row per bucket, a size bound set
-by the bucket count — are broadcast back.
+task. Here rows are range-partitioned by the sort key and its tie columns, each
+partition is ordered on its own, and the sums of earlier partitions — one row
+per partition — are joined back.
 """
 
 from __future__ import annotations
@@ -12,18 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _n_buckets(df: DataFrame, n: int | None) -> int:
-    if n:
-        return n
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-
-
-def _bucket_column(key: Column, bounds: list[float]) -> Column:
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(key > F.lit(b), 1).otherwise(0)
-    return bucket
+from shelfcast.session import ensure_checkpoint_dir
 
 
 def global_running(
@@ -32,7 +20,6 @@ def global_running(
     descending: bool,
     tie_columns: list[str],
     weight: str | None = None,
-    n_buckets: int | None = None,
 ) -> DataFrame:
     """Add ``_rank`` (1..n), ``_running`` (inclusive running sum of ``weight``),
     ``_total_n`` (rows) and ``_total`` (sum of ``weight``).
@@ -40,25 +27,18 @@ def global_running(
     Rows are ordered by ``sort_key`` (numeric; descending if asked), then by the
     tie columns ascending. Without a weight the running sum counts rows.
     """
-    n = _n_buckets(df, n_buckets)
     key = F.col(sort_key).cast("double")
-    signed = -key if descending else key
-    w_col = F.col(weight) if weight else F.lit(1)
-    src = df.withColumn("_key", signed).withColumn("_w", w_col)
-    probs = [i / n for i in range(1, n)]
-    bounds: list[float] = []
-    if probs:
-        row = src.agg(F.percentile_approx("_key", probs, 10000).alias("b")).first()
-        if row is not None and row["b"] is not None:
-            bounds = sorted({float(b) for b in row["b"] if b is not None})
-    src = src.withColumn("_bucket", _bucket_column(F.col("_key"), bounds))
+    src = df.withColumn("_key", -key if descending else key).withColumn("_w", F.col(weight) if weight else F.lit(1))
     order = [F.col("_key").asc()] + [F.col(c).asc() for c in tie_columns]
+    # The checkpoint fixes which rows share a partition; later steps rely on it.
+    ensure_checkpoint_dir(df.sparkSession)
+    src = src.repartitionByRange(*order).withColumn("_bucket", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_bucket").orderBy(*order)
     local = src.withColumn("_lrank", F.row_number().over(w)).withColumn(
         "_lsum", F.sum("_w").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     totals = src.groupBy("_bucket").agg(F.count("*").alias("_bn"), F.sum("_w").alias("_bs"))
-    # One row per bucket: ordering it in a single task is bounded by the bucket count.
+    # One row per partition, so a single task can order them.
     prior = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_bucket",
@@ -67,7 +47,7 @@ def global_running(
         F.sum("_bn").over(Window.partitionBy()).alias("_total_n"),
         F.sum("_bs").over(Window.partitionBy()).alias("_total"),
     )
-    out = local.join(F.broadcast(offsets), "_bucket")
+    out = local.join(offsets, "_bucket")
     return out.withColumn("_rank", (F.col("_lrank") + F.col("_off_n")).cast("long")).withColumn(
         "_running", F.col("_lsum") + F.col("_off_s")
     ).drop("_key", "_w", "_bucket", "_lrank", "_lsum", "_off_n", "_off_s")

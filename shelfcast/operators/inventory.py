@@ -77,6 +77,7 @@ def policy_replay(rows: DataFrame, z_values: tuple[float, ...] = PolicyConfig().
     x = x.withColumn("target_inventory", t)
     tgt = F.col("target_inventory").cast("double")
     a = F.col("actual")
+    known = tgt.isNotNull() & a.isNotNull()
     return x.select(
         "stock_code",
         "target_month",
@@ -89,16 +90,17 @@ def policy_replay(rows: DataFrame, z_values: tuple[float, ...] = PolicyConfig().
         "sigma",
         "sigma_source",
         "target_inventory",
-        F.greatest(a - tgt, F.lit(0.0)).alias("shortage"),
-        F.greatest(tgt - a, F.lit(0.0)).alias("excess"),
-        F.least(tgt, a).alias("fulfilled"),
+        # greatest and least skip nulls; without a target there is no outcome.
+        F.when(known, F.greatest(a - tgt, F.lit(0.0))).alias("shortage"),
+        F.when(known, F.greatest(tgt - a, F.lit(0.0))).alias("excess"),
+        F.when(known, F.least(tgt, a)).alias("fulfilled"),
     )
 
 
 def _kpi_cols() -> list[Column]:
     return [
         F.sum("fulfilled").alias("_ful"),
-        F.sum("actual").alias("_act"),
+        F.sum(F.when(F.col("fulfilled").isNotNull(), F.col("actual"))).alias("_act"),
         F.sum("shortage").alias("stockout_units"),
         F.sum("excess").alias("excess_units"),
         F.avg((F.col("shortage") > 0).cast("double")).alias("stockout_skumonth_rate"),

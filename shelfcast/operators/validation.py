@@ -349,12 +349,15 @@ def check_future_perturbation(
 # Predictions and policy inputs ------------------------------------------------
 
 
-def validate_predictions(backtest: DataFrame, split: SplitConfig = SplitConfig(), calendar: Calendar = Calendar()) -> DataFrame:
+def validate_predictions(
+    backtest: DataFrame, split: SplitConfig = SplitConfig(), calendar: Calendar = Calendar(), models: list[str] | None = None
+) -> DataFrame:
+    """Checks of back-test rows. ``models`` names those that must be present; by default, those found."""
     spark = backtest.sparkSession
     rules = ["origin_is_target_minus_one", "same_keys_every_model", "target_range", "never_scored_month"]
     key = F.concat_ws("|", F.col("stock_code"), F.col("target_month"))
     t_idx = month_index(F.col("target_month"))
-    n_models = backtest.select(F.count_distinct("model")).scalar()
+    n_models = len(models) if models else backtest.select(F.count_distinct("model")).scalar()
     keys = backtest.groupBy("stock_code", "target_month").agg(F.count_distinct("model").alias("_n"))
     first, last = shift(split.origins[0], 1), shift(split.origins[1], 1)
     off = {

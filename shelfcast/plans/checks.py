@@ -44,7 +44,7 @@ def check_future_perturbation(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_predictions(spark: SparkSession, root: str) -> DataFrame:
     led = Ledger.of(spark, root)
-    return v.validate_predictions(led.backtest, led.split, led.calendar)
+    return v.validate_predictions(led.backtest, led.split, led.calendar, list(BASELINE_IDS))
 
 
 def validate_policy_inputs(spark: SparkSession, root: str) -> DataFrame:

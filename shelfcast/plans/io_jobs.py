@@ -67,7 +67,7 @@ def gated_publish(spark: SparkSession, root: str) -> DataFrame:
         v.validate_panel(led.panel, led.calendar),
         v.validate_contract(led.panel, v.derive_contract(led.panel), led.calendar),
         v.feature_checks(led.features, led.panel, led.split),
-        v.validate_predictions(led.backtest, led.split, led.calendar),
+        v.validate_predictions(led.backtest, led.split, led.calendar, list(BASELINE_IDS)),
         v.validate_policy_inputs(led.policy_rows, BASELINE_IDS),
     ]
     ok = all(passed(t) for t in check_tables)

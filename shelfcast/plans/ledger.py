@@ -44,6 +44,7 @@ class Ledger:
     policy: PolicyConfig = field(default_factory=PolicyConfig)
     gates: GateConfig = field(default_factory=GateConfig)
     _cache: dict = field(default_factory=dict)
+    _building: dict = field(default_factory=dict)
 
     @classmethod
     def of(cls, spark: SparkSession, root: str) -> "Ledger":
@@ -55,9 +56,12 @@ class Ledger:
             return _LEDGERS[key]
 
     def _memo(self, name, build):
-        if name not in self._cache:
-            self._cache[name] = build()
-        return self._cache[name]
+        with _LOCK:
+            building = self._building.setdefault(name, threading.RLock())
+        with building:  # threads that ask for one table at once share its build
+            if name not in self._cache:
+                self._cache[name] = build()
+            return self._cache[name]
 
     # Inputs ---------------------------------------------------------------
     @property

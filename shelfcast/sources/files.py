@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,6 +91,12 @@ HEADER_RENAMES = {
 REQUIRED_LEDGER_COLUMNS = ("invoice", "stock_code", "description", "quantity", "invoice_date", "price", "customer_id", "country")
 
 
+def _whole(column: str) -> Column:
+    """A whole number written as text, possibly as a float; null for ``nan``, fractions and anything else."""
+    number = F.expr(f"try_cast({column} AS DOUBLE)")
+    return F.when(F.abs(number) < 1e15, F.when(number == F.floor(number), number.cast("long")))
+
+
 def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Ledger lines from CSV exports, every key kept as text until typed here.
 
@@ -107,9 +113,9 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     if missing:
         raise ValueError(f"ledger export lacks required columns: {missing}")
     typed = {
-        "quantity": F.expr("try_cast(quantity AS DOUBLE)").cast("long"),
+        "quantity": _whole("quantity"),
         "price": F.expr("try_cast(price AS DOUBLE)"),
-        "customer_id": F.expr("try_cast(customer_id AS DOUBLE)").cast("long"),
+        "customer_id": _whole("customer_id"),
         "invoice_date": F.to_timestamp_ntz(F.expr("try_to_timestamp(invoice_date)")),
     }
     df = df.withColumns(typed)
