@@ -25,7 +25,10 @@ from shelfcast.llm.storage import stored
 
 FILTER_BITS = 1 << 25  # of the filter that tells frequent shingles
 FREQUENT_FROM = 40  # documents
-SKETCH_WORDS = 16  # 64-bit words of a set's parity sketch
+SKETCH_WORDS = 8  # 64-bit words of a set's parity sketch
+LARGE = 1024  # shingles from which a set has bin counts too, since most of its parities differ by chance
+BINS = 128
+HUBS = 3  # sets that each set is compared with before all others
 _TOP = np.uint64(1 << 63)
 
 
@@ -97,6 +100,13 @@ def _sketch(values: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def _counts(values: np.ndarray) -> np.ndarray | None:
+    """Shingles of a large set in each bin, modulo 128. These differ by no more in sum than the sets in shingles."""
+    if len(values) < LARGE:
+        return None
+    return (np.bincount((values >> np.uint64(23)).astype(np.int64) % BINS, minlength=BINS) & 127).astype(np.int8)
+
+
 def _frequent(documents: DataFrame, size: int, share: float) -> np.ndarray:
     """Filter of shingles found in many documents, of fixed size.
 
@@ -143,12 +153,13 @@ def link_near_copies(documents: DataFrame, size: int = 5, similarity: str = "0.8
                 sets = shingles(part, size)
                 place = (sets.values.view(np.int64) % FILTER_BITS).astype(np.int64)
                 often = (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-                found, keys, sketches = [], [], []
+                found, keys, sketches, counts = [], [], [], []
                 for a, b in zip(sets.first[:-1].tolist(), sets.first[1:].tolist()):
                     values = sets.values[a:b]
                     found.append(signatures(values, often[a:b], ratio).view(np.int64) if b > a else np.zeros(0, np.int64))
                     keys.append(_set_key(values))
                     sketches.append(_sketch(values))
+                    counts.append(_counts(values))
                 ends = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id").slice(at, len(part)),
@@ -156,33 +167,36 @@ def link_near_copies(documents: DataFrame, size: int = 5, similarity: str = "0.8
                     "key": pa.array(keys, pa.int64()),
                     "signatures": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found))),
                     "sketch": pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(np.concatenate(sketches))),
+                    "counts": pa.array(counts, pa.list_(pa.int8())),
                 })
 
-    schema = "doc_id long, n long, key long, signatures array<long>, sketch array<long>"
+    schema = "doc_id long, n long, key long, signatures array<long>, sketch array<long>, counts array<tinyint>"
     rows = stored(texts.mapInArrow(index, schema), "shingle-index")
     usable = rows.filter("n > 0 and doc_id is not null")
     groups = usable.groupBy("key", "n").agg(F.min("doc_id").alias("doc_id"))
     # One row stands for all equal sets; its id and key name it from here on.
     sets = stored(usable.join(groups, ["key", "n", "doc_id"], "left_semi").dropDuplicates(["key", "n"]), "sets")
     entries = sets.select(F.explode("signatures").alias("signature"), "key", "n")
-    shared = entries.groupBy("signature").agg(F.min("key").alias("hub"), F.max("key").alias("last")).filter("hub < last")
-    entries = stored(entries.join(shared.select("signature", "hub"), "signature"), "shared-signatures")
-
-    facts = sets.select("key", "n", "doc_id", "sketch")
-    first = entries.filter("key != hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct()
+    # Each signature has a hub, drawn anew so that the sets of a large group meet in many hubs.
+    draw = F.xxhash64("key", "signature")
+    shared = entries.groupBy("signature").agg(F.min(draw).alias("drawn"), F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
+    entries = stored(entries.join(shared.select("signature", "drawn"), "signature"), "shared-signatures")
+
+    facts = sets.select("key", "n", "doc_id", "counts", *(F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH_WORDS)))
+    hubs = entries.filter(draw == F.col("drawn")).select("signature", F.col("key").alias("hub"))
+    met = entries.join(hubs, "signature").filter("key != hub").groupBy("key", "hub").agg(F.count("*").alias("shared"))
+    # A set has no more hubs than signatures, so its list is short. Those it meets most often come first.
+    best = met.groupBy("key").agg(F.slice(F.sort_array(F.collect_list(F.struct("shared", "hub")), asc=False), 1, HUBS).alias("best"))
+    first = best.select("key", F.explode("best.hub").alias("hub")).select(F.greatest("key", "hub").alias("a"), F.least("key", "hub").alias("b")).distinct()
     links = _verified(texts, facts, first, size, ratio)
     # What the hubs have joined needs no more comparisons; all other pairs that share a signature do.
     grouped = components(links)
-    member = entries.join(grouped, F.col("key") == F.col("node"), "left").select("signature", "key", "hub", F.coalesce("component", "key").alias("component"))
+    member = entries.join(grouped, F.col("key") == F.col("node"), "left").select("signature", "key", F.coalesce("component", "key").alias("component"))
     apart = member.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    member = member.join(apart.select("signature"), "signature").join(facts.select("key", "n", "sketch"), "key")
-    member = stored(member.select("signature", "key", "hub", "component", "n", *(F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH_WORDS))), "open-signatures")
-    a, b = member.alias("a"), member.alias("b")
-    differing = sum((F.bit_count(F.col(f"a.s{k}").bitwiseXOR(F.col(f"b.s{k}"))) for k in range(SKETCH_WORDS)), F.lit(0))
-    pairs = a.join(
-        b,
-        (F.col("a.signature") == F.col("b.signature")) & (F.col("a.key") > F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
-        & (F.col("b.key") != F.col("a.hub")) & _possible(differing, F.col("a.n"), F.col("b.n"), ratio),
+    member = stored(member.join(apart.select("signature"), "signature").join(facts.drop("doc_id"), "key"), "open-signatures")
+    pairs = member.alias("a").join(
+        member.alias("b"),
+        (F.col("a.signature") == F.col("b.signature")) & (F.col("a.key") > F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & _possible(ratio),
     ).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
     links = stored(links.union(_verified(texts, facts, pairs, size, ratio)), "similar-sets")
 
@@ -211,18 +225,24 @@ def _set_key(values: np.ndarray) -> int:
     return int((words.mixed(values).sum(dtype=np.uint64) ^ words.mixed(values + _TOP).sum(dtype=np.uint64)).view(np.int64)) if len(values) else 0
 
 
-def _possible(differing: Column, n: Column, m: Column, ratio: Fraction) -> Column:
-    """Whether sets of these sizes that differ in at least so many shingles can be similar."""
-    p, q = ratio.numerator, ratio.denominator
-    return ((q + p) * F.greatest(differing, F.abs(n - m)) <= (q - p) * (n + m))
+def _possible(ratio: Fraction) -> Column:
+    """Whether the sets of the rows ``a`` and ``b`` can be similar, by what their sizes and sketches differ in at least."""
+    n, m = F.col("a.n"), F.col("b.n")
+    parities = sum((F.bit_count(F.col(f"a.s{k}").bitwiseXOR(F.col(f"b.s{k}"))) for k in range(SKETCH_WORDS)), F.lit(0))
+
+    def around(x: Column, y: Column) -> Column:
+        straight = F.abs(x.cast("int") - y.cast("int"))
+        return F.least(straight, 128 - straight)
+
+    counts = F.aggregate(F.zip_with("a.counts", "b.counts", around), F.lit(0), lambda total, x: total + x)
+    few = lambda differing: (ratio.denominator + ratio.numerator) * differing <= (ratio.denominator - ratio.numerator) * (n + m)
+    return few(F.abs(n - m)) & few(parities) & few(F.coalesce(counts, F.lit(0)))
 
 
 def _verified(texts: DataFrame, facts: DataFrame, pairs: DataFrame, size: int, ratio: Fraction) -> DataFrame:
     """Those of the pairs of sets (``a``, ``b``) whose similarity is high enough, computed on the whole texts."""
-    differing = F.aggregate(F.zip_with("sketch", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    other = facts.select(F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b"))
-    near = pairs.join(facts.withColumnRenamed("key", "a"), "a").join(other, "b").filter(_possible(differing, F.col("n"), F.col("n_b"), ratio))
-    near = stored(near.select("a", "b"), "candidates")
+    near = pairs.toDF("x", "y").join(facts.alias("a"), F.col("x") == F.col("a.key")).join(facts.alias("b"), F.col("y") == F.col("b.key"))
+    near = stored(near.filter(_possible(ratio)).select(F.col("x").alias("a"), F.col("y").alias("b")), "candidates")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
