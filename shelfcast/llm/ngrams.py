@@ -256,6 +256,8 @@ def _verified(texts: DataFrame, facts: DataFrame, pairs: DataFrame, size: int, r
                 })
 
     wanted = near.select(F.col("a").alias("key")).union(near.select("b")).distinct().join(facts.select("key", "doc_id"), "key")
+    # Once stored, its size is known, and Spark need not shuffle all texts to find a few.
+    wanted = stored(wanted, "wanted-sets")
     # Rows may share an id; only the text with the right set counts.
     whole = texts.join(wanted, "doc_id").select("key", "text").mapInArrow(sets, "expected long, key long, values binary")
     whole = stored(whole.filter("expected = key").dropDuplicates(["key"]).select("key", "values"), "whole-sets")
