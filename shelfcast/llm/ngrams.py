@@ -29,6 +29,7 @@ SKETCH_WORDS = 8  # 64-bit words of a set's parity sketch
 LARGE = 1024  # shingles from which a set has bin counts too, since most of its parities differ by chance
 BINS = 128
 HUBS = 3  # sets that each set is compared with before all others
+MORE_HUBS = 16  # sets of each signature that the sets not joined by then are compared with
 _TOP = np.uint64(1 << 63)
 
 
@@ -190,14 +191,14 @@ def link_near_copies(documents: DataFrame, size: int = 5, similarity: str = "0.8
     first = best.select("key", F.explode("best.hub").alias("hub")).select(F.greatest("key", "hub").alias("a"), F.least("key", "hub").alias("b")).distinct()
     links = _verified(texts, facts, first, size, ratio)
     # What the hubs have joined needs no more comparisons; all other pairs that share a signature do.
-    grouped = components(links)
-    member = entries.join(grouped, F.col("key") == F.col("node"), "left").select("signature", "key", F.coalesce("component", "key").alias("component"))
-    apart = member.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    member = stored(member.join(apart.select("signature"), "signature").join(facts.drop("doc_id"), "key"), "open-signatures")
-    pairs = member.alias("a").join(
-        member.alias("b"),
-        (F.col("a.signature") == F.col("b.signature")) & (F.col("a.key") > F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & _possible(ratio),
-    ).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
+    unjoined = stored(_unjoined(entries.select("signature", "key"), links).join(facts.drop("doc_id"), "key"), "open-signatures")
+    # In a large group most sets resemble only some of the others, so one hub joins few of them. More hubs leave few pairs.
+    draw = F.xxhash64("signature", "key")
+    drawn = unjoined.groupBy("signature", F.pmod(draw, F.lit(MORE_HUBS)).alias("part")).agg(F.min_by("key", draw).alias("key"))
+    hubs = unjoined.join(drawn.select("signature", "key"), ["signature", "key"], "left_semi")
+    links = stored(links.union(_verified(texts, facts, _pairs(unjoined, hubs, ratio), size, ratio)), "similar-sets")
+    unjoined = stored(_unjoined(unjoined.drop("component"), links), "open-signatures")
+    pairs = _pairs(unjoined, unjoined, ratio)
     links = stored(links.union(_verified(texts, facts, pairs, size, ratio)), "similar-sets")
 
     names = facts.select("key", "doc_id")
@@ -239,6 +240,22 @@ def _possible(ratio: Fraction) -> Column:
     return few(F.abs(n - m)) & few(parities) & few(F.coalesce(counts, F.lit(0)))
 
 
+def _unjoined(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """The entries of signatures whose sets ``links`` has not all joined, with the ``component`` of each set."""
+    member = entries.join(components(links), F.col("key") == F.col("node"), "left").drop("node")
+    member = member.withColumn("component", F.coalesce("component", "key"))
+    apart = member.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return member.join(apart.select("signature"), "signature")
+
+
+def _pairs(some: DataFrame, others: DataFrame, ratio: Fraction) -> DataFrame:
+    """Pairs of sets that share a signature, are not joined yet and can be similar."""
+    # If both sides are the same rows, they hold each pair in both orders.
+    once = F.col("a.key") > F.col("b.key") if some is others else F.col("a.key") != F.col("b.key")
+    met = some.alias("a").join(others.alias("b"), (F.col("a.signature") == F.col("b.signature")) & once & (F.col("a.component") != F.col("b.component")) & _possible(ratio))
+    return met.select(F.greatest("a.key", "b.key").alias("a"), F.least("a.key", "b.key").alias("b")).distinct()
+
+
 def _verified(texts: DataFrame, facts: DataFrame, pairs: DataFrame, size: int, ratio: Fraction) -> DataFrame:
     """Those of the pairs of sets (``a``, ``b``) whose similarity is high enough, computed on the whole texts."""
     near = pairs.toDF("x", "y").join(facts.alias("a"), F.col("x") == F.col("a.key")).join(facts.alias("b"), F.col("y") == F.col("b.key"))
