@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.joins import broadcast_checked
 from shelfcast.functions.months import ts_month
 from shelfcast.functions.text import normal_code, starts_with_any, strip, strip_to_null
 from shelfcast.params import Calendar, CleaningRules
@@ -108,7 +107,7 @@ def excluded_codes(exclusions: DataFrame, rules: CleaningRules = CleaningRules()
 
 def tag_drop_step(norm: DataFrame, exclusions: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Add ``drop_step``: the first filter step (5..8) a normalised line fails, null if none."""
-    codes = broadcast_checked(excluded_codes(exclusions, rules))
+    codes = excluded_codes(exclusions, rules)
     joined = norm.join(codes, norm["stock_code"] == codes["_excluded_code"], "left")
     cancel = starts_with_any(F.col("invoice"), rules.cancellation_prefixes + rules.adjustment_prefixes)
     qty_bad = F.col("quantity").isNull() | (F.col("quantity") <= F.lit(rules.min_quantity))
@@ -122,22 +121,6 @@ def tag_drop_step(norm: DataFrame, exclusions: DataFrame, rules: CleaningRules =
     return joined.withColumn("drop_step", step).drop("_excluded_code")
 
 
-def drop_cancellations(norm: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    prefixes = rules.cancellation_prefixes + rules.adjustment_prefixes
-    return norm.filter(~starts_with_any(F.col("invoice"), prefixes))
-
-
-def drop_nonpositive(norm: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    return norm.filter(F.col("quantity") > F.lit(rules.min_quantity)).filter(
-        F.col("price") > F.lit(rules.min_price)
-    )
-
-
-def drop_excluded_codes(norm: DataFrame, exclusions: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    codes = broadcast_checked(excluded_codes(exclusions, rules))
-    return norm.join(codes, norm["stock_code"] == codes["_excluded_code"], "left_anti")
-
-
 # Most distinct book labels ranked on the driver; beyond it the repeat collapse
 # keeps the label with a sort-based minimum.
 MAX_RANKED_LABELS = 10_000

@@ -264,7 +264,7 @@ def nonproduct_codes(raw: DataFrame, exclusions: DataFrame, rules: CleaningRules
     counts = d.filter(F.col("d").isNotNull()).groupBy("stock_code", "d").agg(F.count(F.lit(1)).alias("_n"))
     modal = counts.groupBy("stock_code").agg(F.min(F.struct((-F.col("_n")).alias("neg"), F.col("d").alias("d"))).alias("_b"))
     listed = exclusions.select(normal_code(F.col("stock_code")).alias("stock_code")).distinct().withColumn("_listed", F.lit(True))
-    j = agg.join(modal, "stock_code", "left").join(F.broadcast(listed), "stock_code", "left")
+    j = agg.join(modal, "stock_code", "left").join(listed, "stock_code", "left")
     return j.select(
         "stock_code",
         "rows",

@@ -65,7 +65,7 @@ def coverage_sample(
     )
     j = (
         r.join(F.broadcast(codes), "_code", "left")
-        .join(F.broadcast(listed), "_code", "left")
+        .join(listed, "_code", "left")
         .join(F.broadcast(picks), "_h", "left")
         .join(F.broadcast(repeated), "_g", "left")
     )
