@@ -2,15 +2,14 @@
 
 Filters are the directions of a random product code: the vector space is
 rotated and halved, and every pair of code words of the halves is a direction.
-A vector belongs to all filters that it exceeds by a threshold, found by
-decoding the list of the best words of each half. Close vectors share such a
-filter almost surely; those that do are compared exactly.
+A vector belongs to the filters nearest to it, found by decoding the list of the
+best words of each half. Close vectors share such a filter almost surely; those
+that do are compared exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -20,38 +19,67 @@ from pyspark.sql import functions as F
 from shelfcast.llm.components import components
 from shelfcast.llm.storage import stored
 
-FILTERS_EACH = 24  # expected filters of a vector
+FILTERS_EACH = 24  # filters of a vector
 MEMBERS = 64  # expected vectors of a filter, were directions uniform
 BLOCK = 1024  # vectors compared at once
+RECALL = 0.98  # least share of pairs at the least cosine that share a filter
 
 
 class Code:
-    """A random product code for ``n`` vectors of ``size`` dimensions."""
+    """A random product code for ``n`` vectors of ``size`` dimensions.
 
-    def __init__(self, size: int, n: int, seed: int = 0):
+    It has as many words as keep filters small, but no more than let vectors at
+    ``least_cosine`` meet: in few dimensions, or for a low cosine, a filter has to
+    cover more.
+    """
+
+    def __init__(self, size: int, n: int, seed: int = 0, least_cosine: float = 0.95):
         rng = np.random.default_rng(seed)
         chance = min(0.05, MEMBERS / max(n, 1))
         self.half = max(1, size // 2)
-        self.words = max(4, round((FILTERS_EACH / chance) ** 0.5))
         self.turn = np.linalg.qr(rng.normal(size=(size, size)))[0]
-        self.books = [rng.normal(size=(self.words, max(1, k))) for k in (self.half, size - self.half)]
-        self.books = [b / np.linalg.norm(b, axis=1, keepdims=True) / 2**0.5 for b in self.books]
-        self.least = NormalDist().inv_cdf(1 - chance) / size**0.5
-
-    def filters(self, unit: np.ndarray) -> list[np.ndarray]:
-        """Numbers of all filters that each unit vector exceeds, and of its best one."""
+        words = max(4, round((FILTERS_EACH / chance) ** 0.5))
+        books = [rng.normal(size=(words, k)) for k in (self.half, size - self.half)]
+        books = [b / np.linalg.norm(b, axis=1, keepdims=True) for b in books]
+        one, other = _pairs_at(least_cosine, size, rng)
+        while True:
+            # A half of one dimension has two words only.
+            self.books = [np.unique(b[:words], axis=0) for b in books]
+            met = [np.isin(a, b).any() for a, b in zip(self.filters(one), self.filters(other))]
+            if words <= 4 or np.mean(met) >= RECALL:
+                break
+            words = max(4, words * 3 // 4)
+
+    def filters(self, unit: np.ndarray) -> np.ndarray:
+        """Numbers of the filters nearest to each unit vector, in ascending order."""
         turned = unit @ self.turn
-        left = turned[:, : self.half] @ self.books[0].T
-        right = turned[:, self.half :] @ self.books[1].T if turned.shape[1] > self.half else np.zeros((len(unit), self.words))
-        order = np.argsort(-right, axis=1)
-        out = []
-        for a, b, by in zip(left, right, order):
-            ranked = -b[by]
-            rows = np.flatnonzero(a >= self.least + ranked[0])
-            n = np.searchsorted(ranked, a[rows] - self.least, side="right")
-            column = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            out.append(np.unique(np.append(np.repeat(rows, n) * self.words + by[column], a.argmax() * self.words + by[0])))
-        return out
+        best, products = [], []
+        for part, book in zip((turned[:, : self.half], turned[:, self.half :]), self.books):
+            product = part @ book.T
+            # The best sums lie among as many best words of each half.
+            best.append(_largest(product, FILTERS_EACH))
+            products.append(np.take_along_axis(product, best[-1], 1))
+        total = (products[0][:, :, None] + products[1][:, None, :]).reshape(len(unit), -1)
+        number = (best[0][:, :, None] * len(self.books[1]) + best[1][:, None, :]).reshape(len(unit), -1)
+        return np.sort(np.take_along_axis(number, _largest(total, FILTERS_EACH), 1), axis=1)
+
+
+def _largest(values: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` largest values of each row, or of all if there are fewer."""
+    if values.shape[1] <= k:
+        return np.broadcast_to(np.arange(values.shape[1]), values.shape)
+    return np.argpartition(-values, k - 1, axis=1)[:, :k]
+
+
+def _pairs_at(cosine: float, size: int, rng: np.random.Generator, n: int = 1000) -> tuple[np.ndarray, np.ndarray]:
+    """Random unit vectors, and for each another one at the given cosine."""
+    one, across = rng.normal(size=(2, n, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    if size == 1:
+        return one, one
+    across -= (across * one).sum(1, keepdims=True) * one
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    return one, cosine * one + max(0.0, 1 - cosine**2) ** 0.5 * across
 
 
 def _compared(left: dict, right: dict, own: int, least: float, same: bool) -> list[tuple[int, int, int]]:
@@ -106,7 +134,7 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.95, seed: int = 0)
     )
     counts: DataFrame | None = None
     for size, n in classes.groupBy(F.size("embedding")).count().collect():
-        found = _links(classes.filter(F.size("embedding") == size), Code(size, n, seed), least_cosine)
+        found = _links(classes.filter(F.size("embedding") == size), Code(size, n, seed, least_cosine), least_cosine)
         counts = found if counts is None else counts.union(found)
     if counts is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))

@@ -81,6 +81,17 @@ def test_rows_that_share_or_lack_an_id(spark):
     assert ngrams.link_near_copies(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size, n", [(64, 2000), (64, 100_000), (64, 1_000_000), (8, 1_000_000), (3, 100_000)])
+def test_close_vectors_share_a_filter_in_tables_of_any_size(size, n):
+    rng = np.random.default_rng(3)
+    one, across = rng.normal(size=(2, 2000, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    across -= (across * one).sum(1, keepdims=True) * one
+    other = 0.95 * one + (1 - 0.95**2) ** 0.5 * across / np.linalg.norm(across, axis=1, keepdims=True)
+    code = caps.Code(size, n)
+    assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(code.filters(one), code.filters(other))]) > 0.95
+
+
 def test_vector_links_equal_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(caps, "BLOCK", 50)
     rng = np.random.default_rng(2)
