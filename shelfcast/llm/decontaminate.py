@@ -1,14 +1,14 @@
 """Benchmark items that occur in a corpus, word for word or rephrased.
 
-Passages of all documents become TF-IDF vectors over the benchmark's words. A
-randomised singular value decomposition of them, computed on the executors,
-gives a latent space in which passages are compared with the benchmark by
-cosine. For close pairs, the longest common subsequence of words decides; a
+An item that shares enough words with a document shares at least one of its
+rarest words with it, so these alone are looked up, and no item is missed. Around
+each place where one stands, the longest common subsequence of words decides; a
 rephrased item must also keep its answer, the last words of the item.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -56,16 +56,6 @@ def _blocks(w: words.Words, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return columns[known], first[text] + (known - w.first[text]) // STRIDE, first
 
 
-def _sums(table: np.ndarray, column: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Sum of the table's rows for the columns of each block, of which there are few."""
-    size = np.diff(np.append(start, len(column)))
-    total = table[column[start]]
-    for step in range(1, int(size.max())):
-        more = np.flatnonzero(size > step)
-        total[more] += table[column[start[more] + step]]
-    return total
-
-
 def _common(mask: dict[int, int], n: int, other: list[int]) -> int:
     """Places of an item that a longest common subsequence with ``other`` covers, as bits."""
     free = full = (1 << n) - 1
@@ -78,8 +68,6 @@ def _common(mask: dict[int, int], n: int, other: list[int]) -> int:
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
-    rank: int = 64,
-    least_cosine: float = 0.5,
     exact: float = 0.9,
     rephrased: float = 0.6,
     answer_words: int = 5,
@@ -100,119 +88,74 @@ def find_leaks(
     found = None
     for part in range(parts):
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
-        leaks = _search(documents, own, rank, least_cosine, exact, rephrased, answer_words)
+        leaks = _search(documents, own, exact, rephrased, answer_words)
         found = leaks if found is None else found.union(leaks)
     return found.groupBy("doc_id", "item_id").agg(F.max("common").alias("common"))
 
 
-def _search(documents: DataFrame, items: list, rank: int, least_cosine: float, exact: float, rephrased: float, answer_words: int) -> DataFrame:
+def _search(documents: DataFrame, items: list, exact: float, rephrased: float, answer_words: int) -> DataFrame:
     spark = documents.sparkSession
     w = words.split(pa.array([i.text for i in items], pa.string()), fold=True)
     vocabulary = Vocabulary(np.unique(w.hashes))
     size = max(1, vocabulary.size)
     known = spark.sparkContext.broadcast(vocabulary)
-    texts_only = documents.select("text")
 
     def split(texts: pa.Array) -> tuple[words.Words, np.ndarray, np.ndarray, np.ndarray]:
         own = words.split(texts, fold=True)
         return own, *_blocks(own, known.value.columns(own.hashes))
 
     def count(sums: np.ndarray, batch: pa.RecordBatch) -> None:
-        for _, texts in words.pieces(batch.column("text")):
-            _, column, block, first = split(texts)
-            pairs = np.unique(block * size + column)
-            sums[:size] += np.bincount(pairs % size, minlength=size)
-            sums[size] += first[-1]
-
-    seen = summed(texts_only, count, (size + 1,))
-    weight = np.log((1 + seen[size]) / (1 + seen[:size]))
-    weight[seen[:size] > 0.2 * seen[size]] = 0  # words in every fifth passage tell nothing
-    weight = weight.astype(np.float32)
-    weight[weight < 0] = 0
-
-    rank = min(rank, size)
-    test = np.random.default_rng(3).choice(np.array([-1, 1], np.float32), (size, rank))
-    weighted = spark.sparkContext.broadcast((weight, test * weight[:, None]))
-
-    def sketch(sums: np.ndarray, batch: pa.RecordBatch) -> None:
-        """Adds A'(A test), with a row of A for each block's TF-IDF vector."""
-        idf, projected = weighted.value
         for _, texts in words.pieces(batch.column("text")):
             _, column, block, _ = split(texts)
-            use = idf[column] > 0
-            column, block = column[use], block[use]
-            if len(column):
-                start = np.flatnonzero(np.diff(block, prepend=-1))
-                rows = _sums(projected, column, start)
-                order = np.argsort(column, kind="stable")
-                ordered = column[order]
-                cut = np.flatnonzero(np.diff(ordered, prepend=-1))
-                which = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(block))))
-                sums[ordered[cut]] += np.add.reduceat(rows[which[order]], cut) * idf[ordered[cut], None]
-
-    # One pass suffices: with Y = A'A test, the matrix A'A is close to Y (test' Y)^-1 Y'.
-    y = summed(texts_only, sketch, (size, rank)).astype(np.float64)
-    core = test.T.astype(np.float64) @ y
-    value, vector = np.linalg.eigh((core + core.T) / 2)
-    good = value > max(value.max(), 0) * 1e-9
-    half = y @ vector[:, good] / np.sqrt(value[good])
-    basis, singular, _ = np.linalg.svd(half, full_matrices=False)
-    # Latent directions count alike, whatever share of the corpus each explains.
-    latent = (weight[:, None] * basis / np.maximum(singular, 1e-9)[None, :] * (singular.max() if len(singular) else 1)).astype(np.float32)
+            pairs = np.unique(block * size + column)
+            sums += np.bincount(pairs % size, minlength=size)
 
+    seen = summed(documents.select("text"), count, (size,))
     columns = vocabulary.columns(w.hashes)
-    queries, queried, sought = [], [], []
+    sought, rare, holders = [], [], []
     for i, item in enumerate(items):
         own = slice(w.first[i], w.first[i + 1])
         ids = w.hashes[own].tolist()
         mask: dict[int, int] = {}
         for k, word in enumerate(ids):
             mask[word] = mask.get(word, 0) | 1 << k
-        sought.append((item.item_id, mask, ids))
-        for at in range(0, max(1, len(ids) - STRIDE), STRIDE):  # passages as long as those of the documents
-            queries.append(latent[columns[own][at : at + 2 * STRIDE]].sum(0))
-            queried.append(i)
-    queries = np.array(queries, np.float32).reshape(len(queries), latent.shape[1])
-    norm = np.linalg.norm(queries, axis=1, keepdims=True)
-    queries = np.where(norm > 0, queries / np.maximum(norm, 1e-12), 0).T
-    model = spark.sparkContext.broadcast((weight, latent, queries, np.array(queried), sought))
+        least = max(1, math.ceil(min(exact, rephrased) * len(ids) - 1e-9))
+        sought.append((item.item_id, mask, ids, least))
+        # Of so many words, one at least is among any ``least`` words of the item.
+        some = columns[own][np.argsort(seen[columns[own]], kind="stable")[: len(ids) - least + 1]]
+        rare.append(np.unique(some))
+        holders.append(np.full(len(rare[-1]), i))
+    rare, holders = (np.concatenate([np.zeros(0, np.int64), *x]).astype(np.int64) for x in (rare, holders))
+    order = np.argsort(rare, kind="stable")
+    starts = np.searchsorted(rare[order], np.arange(size + 1))
+    model = spark.sparkContext.broadcast((starts, holders[order], sought))
 
     def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        idf, latent, queries, queried, sought = model.value
-        longest = max((len(ids) for _, _, ids in sought), default=0)
+        starts, holders, sought = model.value
+        longest = max((len(ids) for _, _, ids, _ in sought), default=0)
         for batch in batches:
             for at, texts in words.pieces(batch.column("text")):
                 own, column, block, first = split(texts)
-                use = idf[column] > 0
-                column, block = column[use], block[use]
-                if not len(column):
-                    continue
-                start = np.flatnonzero(np.diff(block, prepend=-1))
-                sums = np.zeros((first[-1] + 1, latent.shape[1]), np.float32)
-                sums[block[start]] = _sums(latent, column, start)
-                last = np.zeros(len(sums), bool)
-                last[first[1:] - 1] = True
-                passage = sums[:-1] + np.where(last[:-1, None], 0, sums[1:])
-                length = np.linalg.norm(passage, axis=1)
-                some = np.flatnonzero(length > 0)
-                near: dict[int, set[int]] = {}
-                for rows in np.array_split(some, len(some) // 4096 + 1):
-                    row, which = np.nonzero(passage[rows] @ queries >= least_cosine * length[rows, None])
-                    for place, i in zip(rows[row].tolist(), queried[which].tolist()):
-                        near.setdefault(place, set()).add(i)
+                use = starts[column] < starts[column + 1]
+                block, column = np.divmod(np.unique(block[use] * size + column[use]), size)
+                n = starts[column + 1] - starts[column]
+                entry = np.arange(n.sum()) + np.repeat(starts[column] - np.cumsum(n) + n, n)
+                places, found = np.divmod(np.unique(np.repeat(block, n) * len(sought) + holders[entry]), max(1, len(sought)))
+                cuts = np.flatnonzero(np.diff(places, prepend=-1))
                 best: dict[tuple[int, int], float] = {}
-                for place, found in near.items():
+                for place, near in zip(places[cuts].tolist(), np.split(found, cuts[1:])):
                     text = int(np.searchsorted(first, place, side="right")) - 1
                     begin, end = int(own.first[text]), int(own.first[text + 1])
-                    middle = begin + (place - int(first[text])) * STRIDE
-                    around = set(own.hashes[max(begin, middle - longest) : min(end, middle + 2 * STRIDE + longest)].tolist())
-                    for i in found:
-                        item, mask, ids = sought[i]
+                    # A passage of two blocks' length with the block in its middle.
+                    start = begin + (place - int(first[text])) * STRIDE - STRIDE // 2
+                    around = set(own.hashes[max(begin, start - longest) : min(end, start + 2 * STRIDE + longest)].tolist())
+                    for i in near.tolist():
+                        _, mask, ids, least = sought[i]
                         n = len(ids)
                         # Words that are nowhere near can't be in a common subsequence.
-                        if sum(map(around.__contains__, ids)) < rephrased * n or best.get((text, i), 0) == 1:
+                        if sum(map(around.__contains__, ids)) < least or best.get((text, i), 0) == 1:
                             continue
-                        bits = _common(mask, n, own.hashes[max(begin, middle - n) : min(end, middle + 2 * STRIDE + n)].tolist())
+                        bits = _common(mask, n, own.hashes[max(begin, start - n) : min(end, start + 2 * STRIDE + n)].tolist())
                         share = bits.bit_count() / n
                         tail = min(answer_words, n)
                         if share >= exact or share >= rephrased and 2 * (bits >> (n - tail)).bit_count() > tail:

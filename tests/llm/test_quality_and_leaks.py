@@ -56,3 +56,19 @@ def test_items_are_found_whole_or_rephrased(spark):
     assert len(expected - found) <= 0.03 * len(expected)
     assert decontaminate.find_leaks(table.limit(0), benchmark).count() == 0
     assert decontaminate.find_leaks(table, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_are_found_in_prose_of_the_same_words(spark):
+    rng = random.Random(3)
+    items = [_prose(rng, rng.randint(15, 20)) for _ in range(60)]
+    known = sorted({word for item in items for word in item.split()})
+    docs, expected = [], set()
+    for i in range(1200):
+        item = items[i % 60].split()
+        for k in rng.sample(range(len(item) - 5), len(item) * (i // 60 % 4) // 10):  # up to three tenths are replaced, the answer stays
+            item[k] = rng.choice(known)
+        docs.append((i, " ".join([*rng.choices(known, k=rng.randint(0, 90)), *item, *rng.choices(known, k=60)])))
+        expected.add((i, i % 60))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(table, benchmark).collect()} == expected
