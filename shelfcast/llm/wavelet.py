@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm import words
@@ -141,12 +141,13 @@ def unpack(content: bytes) -> tuple[dict, np.ndarray, WaveletMatrix]:
 
 
 def write_tokens(
-    documents: DataFrame, path: str, tokenizer: str, end_id: int, shard_tokens: int = SHARD_TOKENS
+    documents: DataFrame, path: str, tokenizer: str, end_id: int, shard_tokens: int = SHARD_TOKENS, order: Column | None = None
 ) -> None:
-    """Encode every text, end each with ``end_id``, and write shards in ascending ``doc_id`` order.
+    """Encode every text, end each with ``end_id``, and write shards in ascending ``order``.
 
-    Null texts count as empty and null ids come first; rows that share an id
-    follow each other in an order set by their texts. A shard is closed once it
+    Without an ``order``, documents are ordered by ``doc_id``: null ids come first,
+    and rows that share an id follow each other in an order set by their texts.
+    Null texts count as empty. A shard is closed once it
     holds ``shard_tokens``, and a document never spans two. Other columns are
     ignored; an empty table leaves a folder without shards.
     """
@@ -180,8 +181,9 @@ def write_tokens(
     def frame(content: bytes) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["frame"])
 
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = documents.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    keys = ["doc_id", F.xxhash64("text")] if order is None else ["_order"]
+    rows = documents.select("doc_id", "text", *([] if order is None else [order.alias("_order")]))
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     write_frames(ordered.mapInArrow(shards, "frame binary"), path, per_file=1)
 
 
