@@ -6,13 +6,14 @@ Each function takes a session and a folder with ``documents``, ``pages``,
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import caps, decontaminate, lengths, lines, mixing, ngrams, pii, quality, warc, wavelet
-from shelfcast.llm.storage import new_folder
+from shelfcast.llm import caps, collisions, decontaminate, lengths, lines, mixing, ngrams, pii, pivots, quality, warc, wavelet
+from shelfcast.llm.storage import new_folder, stored
 
 END_ID = 2
 
@@ -92,3 +93,20 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles are nine tenths the same."""
     return ngrams.link_near_copies(_table(spark, folder, "documents"), size=3, similarity="0.9")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as one codebook index per quarter, with its error and that of all vectors with its label."""
+    rows, codebooks = pivots.compress(_table(spark, folder, "embeddings"), keep=("label",))
+    rows = stored(rows, "vector-codes")
+    labels = stored(rows.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    numbers = ",".join(str(x) for book in codebooks for entry in book.tolist() for x in entry)
+    pairs = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return rows.join(labels, rows["label"].eqNullSafe(labels["label"])).select(
+        "vec_id", pairs.alias("code"), "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256")
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return collisions.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, 10)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 BLOCKS = 16
 
 
-def summed(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...]) -> np.ndarray:
-    """Sum of float32 arrays of one shape, to which ``add`` adds each batch of rows.
+def summed(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...], dtype: type = np.float32) -> np.ndarray:
+    """Sum of arrays of one shape and type, to which ``add`` adds each batch of rows.
 
     Every task keeps one array. They are summed in two steps over the executors,
     each holding one array or a block of it, so only the total reaches the
@@ -30,22 +30,22 @@ def summed(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], s
                 yield pa.RecordBatch.from_pydict({"block": pa.array([k], pa.int32()), "part": pa.array([part.tobytes()], pa.binary())})
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape, np.float32)
+        total = np.zeros(shape, dtype)
         for batch in batches:
             add(total, batch)
         yield from blocks(total)
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.float32)
+        total = np.zeros(size, dtype)
         for batch in batches:
             for k, part in zip(batch.column("block").to_pylist(), batch.column("part")):
-                total[cuts[k] : cuts[k + 1]] += np.frombuffer(part.as_py(), np.float32)
+                total[cuts[k] : cuts[k + 1]] += np.frombuffer(part.as_py(), dtype)
         yield from blocks(total)
 
     schema = "block int, part binary"
     parts = rows.mapInArrow(of_task, schema)
     parts = parts.repartition("block", F.pmod(F.xxhash64("part"), F.lit(8))).mapInArrow(merged, schema)
-    total = np.zeros(size, np.float32)
+    total = np.zeros(size, dtype)
     for row in parts.repartition("block").mapInArrow(merged, schema).collect():
-        total[cuts[row.block] : cuts[row.block + 1]] += np.frombuffer(row.part, np.float32)
+        total[cuts[row.block] : cuts[row.block + 1]] += np.frombuffer(row.part, dtype)
     return total.reshape(shape)
