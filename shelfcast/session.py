@@ -73,3 +73,21 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
         return f"{base.rstrip('/')}/{name}-{stamp}"
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+_OWN_FOLDERS: set[str] = set()
+
+
+def own_folder(path: str) -> str:
+    """Note that this run made the folder, so that it may delete it again."""
+    _OWN_FOLDERS.add(path)
+    return path
+
+
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder of intermediate results; refuses any that this run hasn't noted as its own."""
+    if path not in _OWN_FOLDERS:
+        raise ValueError(f"not made by this run: {path}")
+    _OWN_FOLDERS.remove(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
