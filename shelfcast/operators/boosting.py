@@ -340,11 +340,13 @@ class Boosted(NamedTuple):
     errors: dict[tuple[str, int, int], tuple[float, float, int]]  # by fold, setting and number of trees: absolute error, actual sum, rows
 
 
-def _edges(rows: DataFrame, columns: tuple[str, ...]) -> dict[str, tuple[int, list[np.ndarray]]]:
+def _edges(rows: DataFrame, columns: tuple[str, ...], label: str, negative: bool) -> dict[str, tuple[int, list[np.ndarray]]]:
     """Number of rows of each fold, and the quantiles of its training rows that part the bins."""
     shares = F.array(*(F.lit(k / BINS) for k in range(1, BINS)))
     cuts = [F.percentile_approx(F.when(F.col("is_train"), F.col(c).cast("double")), shares, 10000).alias(c) for c in columns]
-    found = rows.groupBy("fold").agg(F.count("*").alias("_n"), *cuts).collect()
+    found = rows.groupBy("fold").agg(F.count("*").alias("_n"), F.min(label).alias("_least"), *cuts).collect()
+    if not negative and any((r["_least"] or 0) < 0 for r in found):
+        raise ValueError("Poisson loss needs labels of at least 0")
     return {r["fold"]: (r["_n"], [np.unique(np.array(r[c] or [], float)) for c in columns]) for r in found}
 
 
@@ -447,11 +449,11 @@ def fit_boosted(rows: DataFrame, settings: list[Setting], columns: tuple[str, ..
 
     ``rows`` has a ``fold`` name, ``is_train``, the features and the label. With
     ``score_at``, rows that aren't for training measure the ensembles with so many trees.
-    Poisson fits need labels of at least 0. A missing feature counts as its smallest value.
+    Poisson fits refuse negative labels. A missing feature counts as its smallest value.
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = _edges(rows, columns)
+    edges = _edges(rows, columns, label, all(s.loss != POISSON for s in settings))
     fits = {fold: [_Fit(s, cuts, score_at) for s in settings] for fold, (_, cuts) in edges.items()}
     small = {fold: own for fold, own in fits.items() if edges[fold][0] <= BLOCK}
     large = {fold: own for fold, own in fits.items() if fold not in small}

@@ -1,173 +1,151 @@
-"""Learned global forecasters on MLlib: one model across all products, never one per product.
-
-M1 is ordinary least squares on standardised features (``rolling_mean_3`` is
-the mean of the three lags, so it is left out of the design matrix; fitted
-values do not change). M3 and M4 are MLlib gradient-boosted trees with
-squared and absolute loss. M2 minimises Poisson deviance on a log link,
-which MLlib's GBT does not offer, so it is composed from weighted MLlib
-regression trees as Newton boosting: start at F = log(mean y); each round fit
-a tree to (y - mu) / mu with weight mu = exp(F) and add ``rate`` times it to
-F. Training and scoring rows travel together through the rounds, and the
-frame is checkpointed every few rounds to keep the lineage short.
+"""Learned global forecasters: one model across all products, never one per product.
+
+M1 is ordinary least squares. M2, M3 and M4 are boosted trees with Poisson,
+squared and absolute loss (``boosting``). All models are fitted for many folds at
+once; a fold is a training set with a name, such as the rows known at one
+forecast origin. Fitted models are small: they travel to the rows they score.
 """
 
 from __future__ import annotations
 
 import json
-import math
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressor, LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.baselines import BACKTEST_COLUMNS, finish_predictions
-from shelfcast.params import B1, B2, B3, FEATURE_COLUMNS, M1, M2, M3, M4, BoostParams, ModelParams
+from shelfcast.operators.boosting import POISSON, QUANTILE, SQUARED, Ensemble, Setting, Tree, fit_boosted
+from shelfcast.params import B1, B2, FEATURE_COLUMNS, M1, M2, M3, M4, BoostParams, ModelParams
 
-LINEAR_COLUMNS = tuple(c for c in FEATURE_COLUMNS if c != "rolling_mean_3")
-CHECKPOINT_EVERY = 10
-SAVE_THREADS = 8
+LOSSES = {M2: POISSON, M3: SQUARED, M4: QUANTILE}
 
 
-def assembler(columns: tuple[str, ...] = FEATURE_COLUMNS) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(columns), outputCol="features", handleInvalid="error")
+@dataclass
+class Linear:
+    """Least squares on the features."""
 
+    weights: list[float]
+    intercept: float
 
-def _typed(df: DataFrame) -> DataFrame:
-    return df.withColumns({c: F.col(c).cast("double") for c in FEATURE_COLUMNS}).withColumn(
-        "label", F.col("y").cast("double")
-    )
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        return features @ np.array(self.weights) + self.intercept
 
 
 @dataclass
-class PoissonBoostModel:
-    """Newton-boosted regression trees on a log link."""
-
-    base: float
-    rate: float
-    trees: list[DecisionTreeRegressionModel] = field(default_factory=list)
-
-    def save(self, spark, path: str) -> None:
-        """Write every tree and a small metadata record under ``path``."""
-        # Each tree writes its own small folder; the writes are independent jobs.
-        with ThreadPoolExecutor(max_workers=SAVE_THREADS) as pool:
-            list(pool.map(lambda it: it[1].write().overwrite().save(f"{path}/tree_{it[0]:04d}"), enumerate(self.trees)))
-        meta = json.dumps({"base": self.base, "rate": self.rate, "n_trees": len(self.trees)})
-        spark.createDataFrame([(meta,)], "meta string").write.mode("overwrite").json(f"{path}/meta")
-
-    @classmethod
-    def load(cls, spark, path: str) -> "PoissonBoostModel":
-        meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
-        with ThreadPoolExecutor(max_workers=SAVE_THREADS) as pool:
-            trees = list(pool.map(lambda i: DecisionTreeRegressionModel.load(f"{path}/tree_{i:04d}"), range(meta["n_trees"])))
-        return cls(meta["base"], meta["rate"], trees)
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Adds ``prediction`` = exp(F); applies the trees in checkpointed groups."""
-        cur = df.withColumn("_F", F.lit(self.base))
-        for i, t in enumerate(self.trees):
-            cur = t.setPredictionCol("_t").transform(cur).withColumn("_F", F.col("_F") + self.rate * F.col("_t")).drop("_t")
-            if (i + 1) % CHECKPOINT_EVERY == 0:
-                cur = cur.checkpoint(eager=True)
-        return cur.withColumn("prediction", F.exp("_F")).drop("_F")
-
-
-def fit_poisson_boost(train: DataFrame, score: DataFrame | None, params: BoostParams, max_bins: int, seed: int):
-    """Fit Newton Poisson boosting on ``train``; returns (model, scored ``score`` with ``prediction``)."""
-    stats = train.agg(F.min("label").alias("lo"), F.avg("label").alias("mean")).first()
-    if stats["lo"] is not None and stats["lo"] < 0:
-        raise ValueError("Poisson loss needs non-negative targets")
-    mean = stats["mean"] or 0.0
-    base = math.log(max(mean, 1e-9))
-    t = train.select("features", "label").withColumn("_train", F.lit(True))
-    parts = t
-    if score is not None:
-        s = score.withColumn("_train", F.lit(False)).withColumn("_rid", F.monotonically_increasing_id())
-        s = s.checkpoint(eager=True)
-        parts = t.withColumn("_rid", F.lit(None).cast("long")).unionByName(
-            s.select("features", F.col("label") if "label" in s.columns else F.lit(None).cast("double").alias("label"), "_train", "_rid")
-        )
-    cur = parts.withColumn("_F", F.lit(base)).checkpoint(eager=True)
-    trees = []
-    for i in range(params.n_trees):
-        mu = F.exp(F.col("_F"))
-        work = cur.withColumn("_w", mu).withColumn("_g", (F.col("label") - F.col("_w")) / F.col("_w"))
-        dt = DecisionTreeRegressor(
-            featuresCol="features", labelCol="_g", weightCol="_w", predictionCol="_t",
-            maxDepth=params.max_depth, maxBins=max_bins, seed=seed + i,
-        )
-        tree = dt.fit(work.filter(F.col("_train")))
-        trees.append(tree)
-        cur = tree.transform(cur).withColumn("_F", F.col("_F") + params.learning_rate * F.col("_t")).drop("_t")
-        if (i + 1) % CHECKPOINT_EVERY == 0:
-            cur = cur.checkpoint(eager=True)
-    model = PoissonBoostModel(base, params.learning_rate, trees)
-    if score is None:
-        return model, None
-    scored = cur.filter(~F.col("_train")).select("_rid", F.exp("_F").alias("prediction"))
-    return model, s.join(scored, "_rid").drop("_rid", "_train")
-
-
-def estimator(model_id: str, params: ModelParams):
-    if model_id == M1:
-        return Pipeline(stages=[
-            assembler(LINEAR_COLUMNS),
-            LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0,
-                             standardization=True, fitIntercept=True, solver="normal"),
-        ])
-    if model_id in (M3, M4):
-        bp = params.for_model(model_id)
-        return Pipeline(stages=[
-            assembler(),
-            GBTRegressor(featuresCol="features", labelCol="label", lossType="squared" if model_id == M3 else "absolute",
-                         maxIter=bp.n_trees, stepSize=bp.learning_rate, maxDepth=bp.max_depth, maxBins=params.max_bins,
-                         seed=params.seed, subsamplingRate=1.0),
-        ])
-    raise ValueError(f"no MLlib estimator for {model_id}")
-
-
-def fit_predict(model_id: str, train: DataFrame, score: DataFrame, params: ModelParams = ModelParams()):
-    """Fit one global model on ``train`` feature rows and score ``score``; returns (model, scored rows).
-
-    Scored rows keep their columns and gain ``prediction_raw``.
+class Rule:
+    """A baseline that repeats one of the features."""
+
+    column: str
+
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        return features[:, FEATURE_COLUMNS.index(self.column)]
+
+
+Model = Linear | Rule | Ensemble
+RULES = {B1: Rule("lag_1"), B2: Rule("rolling_mean_3")}
+
+
+def to_document(model: Model) -> str:
+    """A fitted model as JSON."""
+    if isinstance(model, Ensemble):
+        trees = [{name: part.tolist() for name, part in tree._asdict().items()} for tree in model.trees]
+        return json.dumps({"setting": model.setting._asdict(), "edges": [e.tolist() for e in model.edges], "base": model.base, "trees": trees})
+    return json.dumps(asdict(model))
+
+
+def from_document(document: str) -> Model:
+    found = json.loads(document)
+    if "column" in found:
+        return Rule(**found)
+    if "weights" in found:
+        return Linear(**found)
+    types = {"feature": np.int32, "split": np.int32, "left": np.int32, "value": np.float32}
+    trees = [Tree(**{name: np.array(part, types[name]) for name, part in tree.items()}) for tree in found["trees"]]
+    return Ensemble(Setting(**found["setting"]), [np.array(e, float) for e in found["edges"]], found["base"], trees)
+
+
+def boost_setting(model_id: str, params: BoostParams) -> Setting:
+    return Setting(LOSSES[model_id], params.learning_rate, params.num_leaves, params.n_trees)
+
+
+def fit_linear(rows: DataFrame, label: str = "y") -> dict[str, Linear]:
+    """Least squares for every ``fold``, from the means and covariances of its training rows.
+
+    ``rolling_mean_3`` is the mean of the three lags, so the normal equations
+    have no single solution; of all solutions, which predict the same, the smallest is taken.
     """
-    tr, sc = _typed(train), _typed(score)
-    if model_id == M2:
-        tr = assembler().transform(tr).persist()
-        sc = assembler().transform(sc)
-        model, out = fit_poisson_boost(tr, sc, params.poisson, params.max_bins, params.seed)
-        tr.unpersist()
-        return model, out.withColumnRenamed("prediction", "prediction_raw").drop("features", "label")
-    tr = tr.persist()
-    fitted = estimator(model_id, params).fit(tr)
-    tr.unpersist()
-    return fitted, fitted.transform(sc).withColumnRenamed("prediction", "prediction_raw").drop("features", "label")
-
-
-def apply_model(model, model_id: str, rows: DataFrame) -> DataFrame:
-    """Raw predictions of a fitted model (MLlib pipeline, Poisson boost or a saved rule) on feature rows."""
-    r = _typed(rows)
-    if isinstance(model, PoissonBoostModel):
-        return model.transform(assembler().transform(r)).withColumnRenamed("prediction", "prediction_raw").drop("features", "label")
-    return model.transform(r).withColumnRenamed("prediction", "prediction_raw").drop("features", "label")
-
-
-def to_predictions(scored: DataFrame, model_id: str) -> DataFrame:
-    """Back-test shaped rows from scored feature rows."""
+    columns = [*FEATURE_COLUMNS, label]
+    values = [F.col(c).cast("double") for c in columns]
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    sums = rows.filter("is_train").groupBy("fold").agg(
+        F.array(*(F.avg(v) for v in values)).alias("means"), F.array(*(F.covar_pop(values[i], values[j]) for i, j in pairs)).alias("covariances")
+    )
+    out = {}
+    for r in sums.collect():
+        both = np.zeros((len(columns), len(columns)))
+        for (i, j), c in zip(pairs, r.covariances):
+            both[i, j] = both[j, i] = c
+        scale = np.sqrt(np.diag(both))[:-1]
+        scale[scale == 0] = 1
+        standard = both[:-1, :-1] / scale / scale[:, None]
+        weights = np.linalg.lstsq(standard, both[:-1, -1] / scale, rcond=1e-10)[0] / scale
+        means = np.array(r.means)
+        out[r.fold] = Linear(weights.tolist(), float(means[-1] - means[:-1] @ weights))
+    return out
+
+
+def fit_models(rows: DataFrame, model_ids: tuple[str, ...], params: ModelParams = ModelParams()) -> dict[str, dict[str, Model]]:
+    """Each of the models fitted on the training rows (``is_train``) of each ``fold``, by fold and model id."""
+    boosted = [m for m in model_ids if m in LOSSES]
+    out: dict[str, dict[str, Model]] = {}
+    if M1 in model_ids:
+        for fold, model in fit_linear(rows).items():
+            out.setdefault(fold, {})[M1] = model
+    if boosted:
+        settings = [boost_setting(m, params.for_model(m)) for m in boosted]
+        for fold, models in fit_boosted(rows.filter("is_train"), settings, FEATURE_COLUMNS).models.items():
+            out.setdefault(fold, {}).update(zip(boosted, models))
+    return out
+
+
+def predict(rows: DataFrame, fitted: dict[str, dict[str, Model]], keep: tuple[str, ...]) -> DataFrame:
+    """``keep``, ``model`` and ``prediction_raw`` for each row and each model of the row's ``fold``."""
+    models = rows.sparkSession.sparkContext.broadcast(fitted)
+    values = F.array(*(F.col(c).cast("double") for c in FEATURE_COLUMNS))
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            folds = np.array(batch.column("_fold").to_pylist(), object)
+            for fold in set(folds.tolist()) & models.value.keys():
+                own = batch.filter(pa.array(folds == fold))
+                x = own.column("_x").flatten().to_numpy(zero_copy_only=False).reshape(len(own), -1)
+                for name, model in models.value[fold].items():
+                    raw = pa.array(model.predict(x).astype(np.float64), from_pandas=True)
+                    yield pa.RecordBatch.from_arrays([*(own.column(c) for c in keep), pa.array([name] * len(own)), raw], [*keep, "model", "prediction_raw"])
+
+    types = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
+    return rows.select(*keep, F.col("fold").alias("_fold"), values.alias("_x")).mapInArrow(scored, f"{types}, model string, prediction_raw double")
+
+
+def fit_predict(model_id: str, train: DataFrame, score: DataFrame, params: ModelParams = ModelParams()) -> tuple[Model, DataFrame]:
+    """Fit one global model on ``train`` and score other rows, which keep their columns and gain ``prediction_raw``."""
+    model = fit_models(train.withColumns({"fold": F.lit("all"), "is_train": F.lit(True)}), (model_id,), params)["all"][model_id]
+    return model, apply_model(model, score)
+
+
+def apply_model(model: Model, rows: DataFrame) -> DataFrame:
+    """Raw predictions of a fitted model on feature rows."""
+    return predict(rows.withColumn("fold", F.lit("all")), {"all": {"_": model}}, tuple(rows.columns)).drop("model")
+
+
+def to_predictions(scored: DataFrame, model_id: str | None = None) -> DataFrame:
+    """Back-test rows from scored feature rows; ``model_id`` names their model, unless they do."""
     df = scored.select(
-        "forecast_origin", "target_month", "stock_code", F.lit(model_id).alias("model"),
+        "forecast_origin", "target_month", "stock_code", F.lit(model_id).alias("model") if model_id else "model",
         F.col("y").cast("double").alias("actual"), F.col("prediction_raw").cast("double"),
     )
     return finish_predictions(df).select(*BACKTEST_COLUMNS)
-
-
-def rule_model(model_id: str) -> PipelineModel:
-    """B1 and B2 as saved rules; B3 needs the panel, so it cannot be a saved rule."""
-    if model_id == B3:
-        raise ValueError("the seasonal naive baseline reads the panel and cannot be refitted as a rule")
-    col = {B1: "lag_1", B2: "rolling_mean_3"}[model_id]
-    rule = SQLTransformer(statement=f"SELECT *, CAST({col} AS DOUBLE) AS prediction FROM __THIS__")
-    return PipelineModel(stages=[rule])

@@ -14,6 +14,7 @@ from shelfcast.plans import core
 from shelfcast.plans.ledger import Ledger
 from shelfcast.session import scratch_folder
 from shelfcast.sources import files, intake, sample
+from shelfcast.sources.releases import Releases, new_run_id, publish, results_folder
 from shelfcast.sources.tables import EXCLUSIONS, LEDGER, TEXT_EXPORT, table_path
 
 
@@ -61,7 +62,7 @@ def typed_export_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gated_publish(spark: SparkSession, root: str) -> DataFrame:
-    """Write the run's required outputs, count them on read-back and record the manifest entry."""
+    """Write the run's required outputs, count them on read-back and release them if every check passed."""
     led = Ledger.of(spark, root)
     check_tables = [
         v.validate_panel(led.panel, led.calendar),
@@ -71,7 +72,7 @@ def gated_publish(spark: SparkSession, root: str) -> DataFrame:
         v.validate_policy_inputs(led.policy_rows, BASELINE_IDS),
     ]
     ok = all(passed(t) for t in check_tables)
-    run_id = files.new_run_id()
+    run_id = new_run_id()
     outputs = {
         "clean_lines": led.clean,
         "panel": led.panel,
@@ -82,4 +83,4 @@ def gated_publish(spark: SparkSession, root: str) -> DataFrame:
         "inventory_plan": led.plan(run_id),
         "quarterly_forecast": core.quarterly_forecast(spark, root),
     }
-    return files.gated_publish(spark, outputs, ok, scratch_folder(spark, "published"), run_id)
+    return publish(Releases(spark, results_folder(spark, root, "published")), outputs, ok, run_id)

@@ -23,6 +23,7 @@ from shelfcast.operators import baselines, cleaning, features, inventory, metric
 from shelfcast.params import B2, BASELINE_IDS, Calendar, CleaningRules, GateConfig, PolicyConfig, SplitConfig
 from shelfcast.session import ensure_checkpoint_dir, scratch_folder
 from shelfcast.sources import files, tables
+from shelfcast.sources.releases import Releases, Run, new_run_id, results_folder
 
 _LOCK = threading.Lock()
 _LEDGERS: dict[tuple[str, str], "Ledger"] = {}
@@ -43,18 +44,37 @@ class Ledger:
     split: SplitConfig = field(default_factory=SplitConfig)
     policy: PolicyConfig = field(default_factory=PolicyConfig)
     gates: GateConfig = field(default_factory=GateConfig)
+    stamp: str = ""
     _cache: dict = field(default_factory=dict)
     _building: dict = field(default_factory=dict)
 
     @classmethod
     def of(cls, spark: SparkSession, root: str) -> "Ledger":
-        """The session's ledger for ``root`` with default parameters, built once and reused."""
+        """The session's ledger for ``root`` with default parameters, built once and reused until the files change."""
         key = (spark.sparkContext.applicationId, root)
+        stamp = tables.stamp(spark, root)
         with _LOCK:
-            if key not in _LEDGERS:
-                _LEDGERS[key] = cls(spark, root)
+            if key not in _LEDGERS or _LEDGERS[key].stamp != stamp:
+                _LEDGERS[key] = cls(spark, root, stamp=stamp)
             return _LEDGERS[key]
 
+    def keep(self, name: str, df: DataFrame, facts: dict[str, str] | None = None) -> DataFrame:
+        """Write a result where later sessions find it, and return it as written."""
+        releases = Releases(self.spark, results_folder(self.spark, self.root, name))
+        run_id = new_run_id()
+        rows = releases.write(run_id, name, df)
+        releases.record(Run(run_id, True, {name: rows}, {"stamp": self.stamp} | (facts or {})))
+        return self.spark.read.schema(df.schema).parquet(releases.table_path(run_id, name))
+
+    def kept(self, name: str, facts: dict[str, str] | None = None) -> DataFrame | None:
+        """The last result kept under this name, if it was computed from the present files and with these facts."""
+        releases = Releases(self.spark, results_folder(self.spark, self.root, name))
+        run = releases.last()
+        wanted = {"stamp": self.stamp} | (facts or {})
+        if run is None or any(run.facts.get(k) != v for k, v in wanted.items()):
+            return None
+        return self.spark.read.parquet(releases.table_path(run.run_id, name))
+
     def _memo(self, name, build):
         with _LOCK:
             building = self._building.setdefault(name, threading.RLock())

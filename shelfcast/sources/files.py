@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,41 +150,3 @@ def read_typed_table(spark: SparkSession, path: str, schema: T.StructType, fmt:
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an exported CSV with an explicit schema, so '01234' and '2010-03' stay text."""
     return spark.read.option("header", "true").schema(schema).csv(path)
-
-
-def new_run_id() -> str:
-    """Sortable run id: UTC start time, then a random suffix."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
-
-
-def gated_publish(
-    spark: SparkSession,
-    outputs: dict[str, DataFrame],
-    checks_passed: bool,
-    root: str,
-    run_id: str,
-) -> DataFrame:
-    """Write each output under ``root/runs/run_id=<id>/<table>``, count it on read-back, append the manifest.
-
-    A run is published only when every check passed and every output has
-    rows; the manifest row is appended last, so a failed or interrupted run
-    never becomes the visible one.
-    """
-    counts = []
-    for name, df in outputs.items():
-        target = f"{root}/runs/run_id={run_id}/{name}"
-        df.write.mode("overwrite").parquet(target)
-        counts.append((name, spark.read.parquet(target).count()))
-    publish = checks_passed and all(n > 0 for _, n in counts)
-    manifest = spark.createDataFrame(
-        [(run_id, name, n, publish) for name, n in counts], "run_id string, table string, rows bigint, published boolean"
-    )
-    manifest.write.mode("append").parquet(f"{root}/manifest")
-    return spark.read.parquet(f"{root}/manifest").filter(F.col("run_id") == run_id)
-
-
-def latest_published(spark: SparkSession, root: str) -> str | None:
-    """run_id of the most recent published run in the manifest (a small read)."""
-    m = spark.read.parquet(f"{root}/manifest").filter(F.col("published"))
-    row = m.select(F.max("run_id")).first()
-    return row[0] if row else None

@@ -40,3 +40,14 @@ def exclusions(spark: SparkSession, root: str) -> DataFrame:
 
 def text_export(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, TEXT_EXPORT)
+
+
+def stamp(spark: SparkSession, root: str) -> str:
+    """Sizes and times of the ledger's files; another stamp means that they have changed."""
+    parts = []
+    for name in (LEDGER, TEXT_EXPORT, EXCLUSIONS):
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(path):
+            parts.append(f"{name}:{files.getContentSummary(path).getLength()}:{files.getFileStatus(path).getModificationTime()}")
+    return ",".join(parts)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import models
-from shelfcast.params import FEATURE_COLUMNS, M1, M2, M3, BoostParams, ModelParams
+from shelfcast.params import FEATURE_COLUMNS, M1, M2, M3, M4, BoostParams, ModelParams
 
 SMALL = ModelParams(
     poisson=BoostParams(0.3, 7, 15),
@@ -78,13 +78,21 @@ def test_predictions_cover_every_key_once(spark):
     assert bad.count() == 0
 
 
-def test_saved_poisson_model_predicts_the_same(spark, tmp_path):
+@pytest.mark.parametrize("model_id", [M1, M2, M4])
+def test_saved_models_predict_the_same(spark, model_id):
     train, test, _, _ = planted(spark, kind="poisson")
-    model, scored = models.fit_predict(M2, train, test, SMALL)
-    path = str(tmp_path / "m2")
-    model.save(spark, path)
-    again = models.PoissonBoostModel.load(spark, path)
+    model, scored = models.fit_predict(model_id, train, test, SMALL)
+    again = models.from_document(models.to_document(model))
     first = {r["stock_code"]: r["prediction_raw"] for r in scored.collect()}
-    second = {r["stock_code"]: r["prediction_raw"] for r in models.apply_model(again, M2, test).collect()}
-    assert first.keys() == second.keys()
-    assert all(abs(first[k] - second[k]) < 1e-9 for k in first)
+    second = {r["stock_code"]: r["prediction_raw"] for r in models.apply_model(again, test).collect()}
+    assert first == second
+
+
+def test_absolute_loss_finds_the_median(spark):
+    """Each target is 10 or, a third of the time, 1,000 times the first feature's step; the mean would lie far above."""
+    train, test, _, _ = planted(spark, n=1200)
+    step = F.when(F.col("lag_1") > 5, 30).otherwise(10)
+    often = F.pmod(F.xxhash64("stock_code"), F.lit(3)) > 0
+    _, scored = models.fit_predict(M4, train.withColumn("y", F.when(often, step).otherwise(1000 * step)), test, SMALL)
+    wrong = scored.filter(F.abs(F.col("prediction_raw") - step) > 3)
+    assert wrong.count() <= 0.05 * scored.count()
