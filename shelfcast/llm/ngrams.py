@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import words
 from shelfcast.llm.components import components
-from shelfcast.llm.storage import stored
+from shelfcast.llm.sketches import summed
+from shelfcast.llm.storage import stored, temporary
 
-FILTER_BITS = 1 << 25  # of the filter that tells frequent shingles
+COUNTERS = 1 << 22  # of shingles, to tell frequent ones
 FREQUENT_FROM = 40  # documents
 SKETCH_WORDS = 8  # 64-bit words of a set's parity sketch
 LARGE = 1024  # shingles from which a set has bin counts too, since most of its parities differ by chance
@@ -108,29 +109,21 @@ def _counts(values: np.ndarray) -> np.ndarray | None:
     return (np.bincount((values >> np.uint64(23)).astype(np.int64) % BINS, minlength=BINS) & 127).astype(np.int8)
 
 
-def _frequent(documents: DataFrame, size: int, share: float) -> np.ndarray:
-    """Filter of shingles found in many documents, of fixed size.
+def _frequent(texts: DataFrame, size: int) -> np.ndarray:
+    """For every remainder of a shingle's hash by ``COUNTERS``, whether it counts as frequent.
 
-    Counts are exact, over all documents, for the lowest ``share`` of all
-    hashes; prefixes start with those. A rare shingle that meets the bit of a
-    frequent one counts as frequent, which costs time and no results.
+    Each counter sums the documents of all shingles that fall on it. A shingle is
+    frequent if its counter reaches ``FREQUENT_FROM`` documents, or four times the
+    mean where a large corpus fills all counters. A rare shingle that shares the
+    counter of a frequent one costs time and no results.
     """
-    limit = np.uint64(int(share * 2.0**64) - 1)
 
-    def low(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in words.pieces(batch.column("text")):
-                values = shingles(texts, size).values
-                yield pa.RecordBatch.from_arrays([pa.array(values[values <= limit].view(np.int64))], ["token"])
+    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        for _, part in words.pieces(batch.column("text"), 1 << 23):
+            total += np.bincount((shingles(part, size).values % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
 
-    counts = documents.select("text").mapInArrow(low, "token long").groupBy("token").count()
-    bit = F.pmod(F.col("token"), F.lit(FILTER_BITS)) + 1  # Spark numbers the bits of its bitmaps from 1
-    often = counts.filter(F.col("count") >= FREQUENT_FROM).select(bit.alias("bit"))
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    blocks = often.groupBy(F.expr("bitmap_bucket_number(bit)").alias("k")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit))").alias("bits"))
-    for row in blocks.collect():  # at most FILTER_BITS / 32,768 rows of 4 kB
-        bits[(row.k - 1) * 4096 : row.k * 4096] = np.frombuffer(row.bits, np.uint8)
-    return bits
+    total = summed(texts.select("text"), add, (COUNTERS,), np.int64)
+    return total >= max(FREQUENT_FROM, 4 * total.mean())
 
 
 def link_near_copies(documents: DataFrame, size: int = 5, similarity: str = "0.8") -> DataFrame:
@@ -145,15 +138,18 @@ def link_near_copies(documents: DataFrame, size: int = 5, similarity: str = "0.8
     ratio = Fraction(similarity)
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    marks = spark.sparkContext.broadcast(_frequent(texts, size, min(1.0, 2.5 * float(1 - ratio))))
+    with temporary(spark) as kept:
+        return kept(_linked(texts, size, ratio), "near-copies")
+
+
+def _linked(texts: DataFrame, size: int, ratio: Fraction) -> DataFrame:
+    marks = texts.sparkSession.sparkContext.broadcast(_frequent(texts, size))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = marks.value
         for batch in batches:
             for at, part in words.pieces(batch.column("text")):
                 sets = shingles(part, size)
-                place = (sets.values.view(np.int64) % FILTER_BITS).astype(np.int64)
-                often = (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+                often = marks.value[(sets.values % np.uint64(COUNTERS)).astype(np.int64)]
                 found, keys, sketches, counts = [], [], [], []
                 for a, b in zip(sets.first[:-1].tolist(), sets.first[1:].tolist()):
                     values = sets.values[a:b]
@@ -214,10 +210,10 @@ def link_near_copies(documents: DataFrame, size: int = 5, similarity: str = "0.8
 def one_of_each_group(documents: DataFrame, linked: DataFrame) -> DataFrame:
     """The documents without those that ``link_near_copies`` found similar to one with a smaller id.
 
-    Of rows that share an id one stays; rows without an id all stay.
+    Rows that share an id stay once for each different text; rows without an id all stay.
     """
     first = linked.filter("doc_id = component_id").select("doc_id").distinct()
-    kept = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.union(documents.filter("doc_id is null"))
 
 
@@ -258,6 +254,11 @@ def _pairs(some: DataFrame, others: DataFrame, ratio: Fraction) -> DataFrame:
 
 def _verified(texts: DataFrame, facts: DataFrame, pairs: DataFrame, size: int, ratio: Fraction) -> DataFrame:
     """Those of the pairs of sets (``a``, ``b``) whose similarity is high enough, computed on the whole texts."""
+    with temporary(texts.sparkSession) as kept:
+        return kept(_compared(texts, facts, pairs, size, ratio), "similar-sets")
+
+
+def _compared(texts: DataFrame, facts: DataFrame, pairs: DataFrame, size: int, ratio: Fraction) -> DataFrame:
     near = pairs.toDF("x", "y").join(facts.alias("a"), F.col("x") == F.col("a.key")).join(facts.alias("b"), F.col("y") == F.col("b.key"))
     near = stored(near.filter(_possible(ratio)).select(F.col("x").alias("a"), F.col("y").alias("b")), "candidates")
 
@@ -291,4 +292,4 @@ def _verified(texts: DataFrame, facts: DataFrame, pairs: DataFrame, size: int, r
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     compared = near.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b").select("a", "b", "x", "y")
-    return stored(compared.mapInArrow(similar, "a long, b long"), "similar-sets")
+    return compared.mapInArrow(similar, "a long, b long")

@@ -135,7 +135,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, labelled_rows: int =
                 yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in x], pa.binary()), batch.column("quality").slice(at, len(x))], ["x", "quality"])
 
     chosen = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).dropna().orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(labelled_rows)
-    rows = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "quality").mapInArrow(features, schema).collect()
+    # At most ``labelled_rows`` labels are small enough to send everywhere, so the texts stay where they are.
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality").mapInArrow(features, schema).collect()
     x = np.array([np.frombuffer(r.x, np.float32) for r in rows]).reshape(-1, 2 * SIZE)
     net = train(x, np.array([float(r.quality > 0) for r in rows]))
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +24,11 @@ def summed(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], s
     cuts = np.linspace(0, size, BLOCKS + 1).astype(int)
 
     def blocks(total: np.ndarray) -> Iterator[pa.RecordBatch]:
-        flat = total.reshape(-1)
+        flat, packed = total.reshape(-1), zstandard.ZstdCompressor(level=1)
         for k in range(BLOCKS):
             part = flat[cuts[k] : cuts[k + 1]]
             if part.any():
-                yield pa.RecordBatch.from_pydict({"block": pa.array([k], pa.int32()), "part": pa.array([part.tobytes()], pa.binary())})
+                yield pa.RecordBatch.from_pydict({"block": pa.array([k], pa.int32()), "part": pa.array([packed.compress(part.tobytes())], pa.binary())})
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, dtype)
@@ -39,7 +40,7 @@ def summed(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], s
         total = np.zeros(size, dtype)
         for batch in batches:
             for k, part in zip(batch.column("block").to_pylist(), batch.column("part")):
-                total[cuts[k] : cuts[k + 1]] += np.frombuffer(part.as_py(), dtype)
+                total[cuts[k] : cuts[k + 1]] += np.frombuffer(zstandard.decompress(part.as_py()), dtype)
         yield from blocks(total)
 
     schema = "block int, part binary"
@@ -47,5 +48,5 @@ def summed(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], s
     parts = parts.repartition("block", F.pmod(F.xxhash64("part"), F.lit(8))).mapInArrow(merged, schema)
     total = np.zeros(size, dtype)
     for row in parts.repartition("block").mapInArrow(merged, schema).collect():
-        total[cuts[row.block] : cuts[row.block + 1]] += np.frombuffer(row.part, dtype)
+        total[cuts[row.block] : cuts[row.block + 1]] += np.frombuffer(zstandard.decompress(row.part), dtype)
     return total.reshape(shape)

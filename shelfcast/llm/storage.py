@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.session import checkpoint_root
+from shelfcast.session import checkpoint_root, delete_own_folder, own_folder
 
 # An empty skippable frame of the Zstandard format. Spark's text writer puts it
 # after every row, and every Zstandard reader passes over it.
@@ -20,12 +23,48 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """The same rows read back from Parquet, so that lost executors cost no recomputation."""
+    """The same rows read back from Parquet, so that lost executors cost no recomputation.
+
+    Within a ``temporary`` block, the table lasts until the block ends.
+    """
     path = new_folder(df.sparkSession, name)
+    if _blocks():
+        _blocks()[-1].append(own_folder(path))
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_state = threading.local()
+
+
+def _blocks() -> list[list[str]]:
+    """Tables of all open ``temporary`` blocks of this thread, the innermost last."""
+    if not hasattr(_state, "blocks"):
+        _state.blocks = []
+    return _state.blocks
+
+
+@contextmanager
+def temporary(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Delete all tables stored within the block when it ends, but for those stored by the function it gives."""
+    tables: list[str] = []
+    _blocks().append(tables)
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        _blocks().pop()
+        try:
+            return stored(df, name)
+        finally:
+            _blocks().append(tables)
+
+    try:
+        yield kept
+    finally:
+        _blocks().pop()
+        for path in tables:
+            delete_own_folder(spark, path)
+
+
 def write_frames(frames: DataFrame, path: str, per_file: int) -> None:
     """Write the binary column ``frame`` as raw files, ``per_file`` rows in each.
 

@@ -69,6 +69,8 @@ def split(texts: pa.Array, kinds: np.ndarray = SPACED, fold: bool = False) -> Wo
     begin = cut[:-1]
     place = np.arange(len(data), dtype=np.int32) - np.repeat(begin.astype(np.int32), np.diff(cut))
     values = (_FOLDED if fold else _EXACT)[data] * _PLACE[place & 1023]
+    far = np.flatnonzero(place > 1023)  # in a long word, each stretch of 1024 bytes has factors of its own
+    values[far] *= mixed(place[far].astype(np.uint64) >> np.uint64(10)) | np.uint64(1)
     word = kind[begin] > 0
     start = begin[word]
     hashes = mixed(np.add.reduceat(values, begin)[word])

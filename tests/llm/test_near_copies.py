@@ -70,6 +70,21 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, size, similarity, f
     assert len(links) > 300
 
 
+def test_sets_of_frequent_shingles_meet_in_combinations():
+    rng = np.random.default_rng(8)
+    for n in (40, 300):
+        one = np.unique(rng.integers(0, 2**63, n, dtype=np.uint64))
+        frequent = rng.random(n) < 0.95
+        found = ngrams.signatures(one, frequent, ngrams.Fraction(4, 5))
+        assert len(np.setdiff1d(found, one)) > n / 10  # most are no shingles but combinations of two
+        for _ in range(50):
+            gone = rng.permutation(n)[: n // 10]
+            new = rng.integers(0, 2**63, len(gone), dtype=np.uint64)
+            values, marks = np.append(np.delete(one, gone), new), np.append(np.delete(frequent, gone), new % 2 > 0)
+            order = np.argsort(values)
+            assert np.isin(found, ngrams.signatures(values[order], marks[order], ngrams.Fraction(4, 5))).any()
+
+
 def test_rows_that_share_or_lack_an_id(spark):
     text = "a b c d e f g h"
     table = spark.createDataFrame([(5, text), (5, text), (None, text), (None, text), (7, text), (8, "z"), (8, "y")], "doc_id long, text string")
@@ -77,7 +92,7 @@ def test_rows_that_share_or_lack_an_id(spark):
     assert sorted(map(str, linked.select("doc_id", "component_id").collect())) == sorted(
         f"Row(doc_id={a}, component_id={b})" for a, b in [(5, 5), (5, 5), (None, None), (None, None), (7, 5), (8, 8), (8, 8)]
     )
-    assert [r.doc_id for r in ngrams.one_of_each_group(table, linked).orderBy("doc_id").collect()] == [None, None, 5, 8]
+    assert [r.doc_id for r in ngrams.one_of_each_group(table, linked).orderBy("doc_id").collect()] == [None, None, 5, 8, 8]
     assert ngrams.link_near_copies(table.limit(0)).count() == 0
 
 

@@ -32,6 +32,14 @@ def test_ids_equal_the_tokenizers(name):
         assert encoder.lengths(pa.array(TEXTS)).tolist() == np.diff(first).tolist()
 
 
+def test_long_words_of_the_same_stretches_differ():
+    one, other = (np.random.default_rng(k).choice(list("abcdefgh"), 1024) for k in (1, 2))
+    texts = ["".join([*x, *y]) for x, y in ((one, other), (other, one), (one, one), (other, other))]
+    plain, encoder = Tokenizer.from_file(WORDS), Encoder(WORDS)
+    for text in texts * 2:  # with words of the texts before in its table
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_table_of_words_is_bounded(monkeypatch):
     monkeypatch.setattr(Encoder, "KEPT_IDS", 64)
     encoder, plain = Encoder(WORDS), Tokenizer.from_file(WORDS)
