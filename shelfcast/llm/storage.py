@@ -15,6 +15,7 @@ from shelfcast.session import checkpoint_root, delete_own_folder, own_folder
 # An empty skippable frame of the Zstandard format. Spark's text writer puts it
 # after every row, and every Zstandard reader passes over it.
 EMPTY_FRAME = "P*M\x18\0\0\0\0"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -30,7 +31,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     if _blocks():
         _blocks()[-1].append(own_folder(path))
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, None)
+    # Later steps read the table, so the shuffles behind it are of no more use.
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.unset(SHUFFLE_CLEANUP) if before is None else conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
