@@ -253,43 +253,63 @@ def _pairs(some: DataFrame, others: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _verified(texts: DataFrame, facts: DataFrame, pairs: DataFrame, size: int, ratio: Fraction) -> DataFrame:
-    """Those of the pairs of sets (``a``, ``b``) whose similarity is high enough, computed on the whole texts."""
+    """Those of the pairs of sets (``a``, ``b``) whose similarity is high enough, computed on the whole texts.
+
+    Half of each hash decides nearly all pairs. Those so close to the limit that
+    a few equal halves of different hashes could matter are compared once more, in full.
+    """
     with temporary(texts.sparkSession) as kept:
-        return kept(_compared(texts, facts, pairs, size, ratio), "similar-sets")
+        near = pairs.toDF("x", "y").join(facts.alias("a"), F.col("x") == F.col("a.key")).join(facts.alias("b"), F.col("y") == F.col("b.key"))
+        near = stored(near.filter(_possible(ratio)).select(F.col("x").alias("a"), F.col("y").alias("b")), "candidates")
+        found = stored(_similar(texts, facts, near, size, ratio, np.uint32), "nearly-sure")
+        close = _similar(texts, facts, stored(found.filter("not sure").select("a", "b"), "close-pairs"), size, ratio, np.uint64)
+        return kept(found.filter("sure").union(close).select("a", "b"), "similar-sets")
+
 
+def _similar(texts: DataFrame, facts: DataFrame, near: DataFrame, size: int, ratio: Fraction, kind: type) -> DataFrame:
+    """Pairs whose sets are similar by the upper bits of their hashes, and whether that is ``sure``."""
+    wanted = near.select(F.col("a").alias("key")).union(near.select("b")).distinct().join(facts.select("key", "doc_id"), "key")
+    wanted = stored(wanted, "wanted-sets")
+    spot = lambda ids: (ids.to_numpy().view(np.uint64) % np.uint64(COUNTERS)).astype(np.int64)
 
-def _compared(texts: DataFrame, facts: DataFrame, pairs: DataFrame, size: int, ratio: Fraction) -> DataFrame:
-    near = pairs.toDF("x", "y").join(facts.alias("a"), F.col("x") == F.col("a.key")).join(facts.alias("b"), F.col("y") == F.col("b.key"))
-    near = stored(near.filter(_possible(ratio)).select(F.col("x").alias("a"), F.col("y").alias("b")), "candidates")
+    def mark(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        total[spot(batch.column("doc_id"))] = 1
+
+    # Marks of fixed size pick the texts, so that only sets that are needed get shuffled.
+    marks = texts.sparkSession.sparkContext.broadcast(summed(wanted.select("doc_id"), mark, (COUNTERS,), np.int32) > 0)
+    shift = np.uint64(64 - 8 * np.dtype(kind).itemsize)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(marks.value[spot(batch.column("doc_id"))]))
             for at, part in words.pieces(batch.column("text")):
                 found = shingles(part, size)
                 each = [found.values[a:b] for a, b in zip(found.first[:-1], found.first[1:])]
                 yield pa.RecordBatch.from_pydict({
-                    "expected": batch.column("key").slice(at, len(part)),
+                    "doc_id": batch.column("doc_id").slice(at, len(part)),
                     "key": pa.array([_set_key(v) for v in each], pa.int64()),
-                    "values": pa.array([v.tobytes() for v in each], pa.binary()),
+                    "values": pa.array([(v >> shift).astype(kind).tobytes() for v in each], pa.binary()),
                 })
 
-    wanted = near.select(F.col("a").alias("key")).union(near.select("b")).distinct().join(facts.select("key", "doc_id"), "key")
-    # Once stored, its size is known, and Spark need not shuffle all texts to find a few.
-    wanted = stored(wanted, "wanted-sets")
     # Rows may share an id; only the text with the right set counts.
-    whole = texts.join(wanted, "doc_id").select("key", "text").mapInArrow(sets, "expected long, key long, values binary")
-    whole = stored(whole.filter("expected = key").dropDuplicates(["key"]).select("key", "values"), "whole-sets")
+    whole = texts.filter("doc_id is not null").mapInArrow(sets, "doc_id long, key long, values binary")
+    whole = stored(whole.join(wanted, ["doc_id", "key"], "left_semi").dropDuplicates(["key"]).select("key", "values"), "whole-sets")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            enough, sure = [], []
             for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                x, y = (np.frombuffer(v.as_buffer(), kind) for v in (x, y))
                 both = np.concatenate([x, y])
                 both.sort(kind="stable")
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(ratio.denominator * common >= ratio.numerator * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                # Far more than the equal halves that chance would give.
+                by_chance = 0 if kind is np.uint64 else 3 + 10 * len(both) ** 2 // 2**32
+                similar_with = lambda n: ratio.denominator * n >= ratio.numerator * (len(both) - n)
+                enough.append(similar_with(common))
+                sure.append(similar_with(common - by_chance))
+            found = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(sure, pa.bool_())], ["a", "b", "sure"])
+            yield found.filter(pa.array(enough, pa.bool_()))
 
     compared = near.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b").select("a", "b", "x", "y")
-    return compared.mapInArrow(similar, "a long, b long")
+    return compared.mapInArrow(similar, "a long, b long, sure boolean")
