@@ -70,15 +70,30 @@ def grouped_quantiles(
     """Exact quantiles per group from a (group, value, count) histogram.
 
     Linear interpolation between order statistics at 0-based position
-    (n - 1) * q. The window per group spans the group's distinct values, not
-    its rows. Returns group columns, ``q``, ``value`` and ``n`` (the group's
-    total count).
+    (n - 1) * q. Rows are dealt out by group and value, so a large group spreads
+    over many tasks: each sorts its own range, and starts counting where the
+    group's earlier ranges end. Returns group columns, ``q``, ``value`` and ``n``
+    (the group's total count).
     """
-    w = Window.partitionBy(*group_cols).orderBy(value)
-    cum = hist.withColumn(
-        "_cum", F.sum(count).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).withColumn("_n", F.sum(count).over(Window.partitionBy(*group_cols)))
-    return _pick(cum, group_cols, value, count, qs)
+    ensure_checkpoint_dir(hist.sparkSession)
+    # The checkpoint fixes which rows share a range; later steps rely on it.
+    src = hist.repartitionByRange(*group_cols, value).withColumn("_range", F.spark_partition_id()).checkpoint()
+    ranges = src.groupBy(*group_cols, "_range").agg(F.sum(count).alias("_in_range"))
+    # One row per group and range, however many values these hold.
+    group = Window.partitionBy(*group_cols)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.select(
+        *[F.col(c).alias(f"_of_{c}") for c in group_cols],
+        F.col("_range").alias("_of_range"),
+        F.coalesce(F.sum("_in_range").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_in_range").over(group).alias("_n"),
+    )
+    same = F.col("_range") == F.col("_of_range")
+    for c in group_cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    own = Window.partitionBy(*group_cols, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = src.withColumn("_own", F.sum(count).over(own)).join(starts, same).withColumn("_cum", F.col("_own") + F.col("_before"))
+    return _pick(cum.select(*group_cols, value, count, "_cum", "_n"), group_cols, value, count, qs)
 
 
 def global_quantiles(hist: DataFrame, value: str, count: str, qs: list[float]) -> DataFrame:
