@@ -494,5 +494,46 @@ def log_histogram(values: DataFrame, value: str, n_edges: int = 40) -> DataFrame
     return table.join(counts, "bin", "left").select("bin", "lo", "hi", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")).orderBy("bin")
 
 
+def _even_edges(low: float, high: float, n: int) -> list[float]:
+    return [low + (high - low) * k / (n - 1) for k in range(n)]
+
+
+def _log_edges(low: float, high: float, n: int = 40) -> list[float]:
+    return [10**e for e in _even_edges(math.log10(low), math.log10(high), n)]
+
+
+def distribution_histograms(clean: DataFrame, panel: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
+    """Histograms of months without sales, invoice value, lines per invoice, unit price and price variation.
+
+    Values and edges are rounded to 9 decimals. A bin holds its lower edge but not
+    its upper one; the outer bins also take all that lies beyond them. Empty bins
+    are kept, and a metric without values has no rows.
+    """
+    invoices = clean.groupBy("invoice").agg(F.sum("line_revenue").alias("value"), F.count(F.lit(1)).alias("lines"))
+    metrics = {
+        "zero_share": (zero_share_per_product(panel, calendar), "zero_share", lambda low, high: _even_edges(0.0, 1.0, 21)),
+        "invoice_value": (invoices, "value", lambda low, high: _log_edges(1.0, max(10.0, high))),
+        "lines_per_invoice": (invoices, "lines", lambda low, high: _log_edges(1.0, max(10.0, high))),
+        "line_price": (clean, "price", lambda low, high: _log_edges(max(0.01, low), max(1.0, high))),
+        "price_cv": (price_stability(panel), "cv", lambda low, high: _even_edges(low, high, 41) if low < high else [low, high]),
+    }
+    values = None
+    for metric, (rows, column, _) in metrics.items():
+        part = rows.select(F.lit(metric).alias("metric"), F.round(F.col(column).cast("double"), 9).alias("v")).filter("v is not null")
+        # Equal values are counted first, so that bins are looked up once for each.
+        part = part.groupBy("metric", "v").agg(F.count(F.lit(1)).alias("n"))
+        values = part if values is None else values.unionByName(part)
+    values = values.checkpoint()
+    bins = []
+    for r in values.groupBy("metric").agg(F.min("v").alias("low"), F.max("v").alias("high")).collect():
+        edges = [round(e, 9) for e in metrics[r.metric][2](r.low, r.high)]
+        bins += [(r.metric, k, low, high) for k, (low, high) in enumerate(zip(edges, edges[1:]), 1)]
+    table = values.sparkSession.createDataFrame(bins, "metric string, bin int, lo double, hi double")
+    edges = table.groupBy("metric").agg(F.array_sort(F.collect_list("lo")).alias("edges"))
+    own = F.greatest(F.size(F.filter("edges", lambda e: e <= F.col("v"))), F.lit(1))
+    counts = values.join(edges, "metric").groupBy("metric", own.alias("bin")).agg(F.sum("n").alias("n"))
+    return table.join(counts, ["metric", "bin"], "left").select("metric", "bin", "lo", "hi", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+
+
 def selling_months_histogram(life: DataFrame) -> DataFrame:
     return life.groupBy("selling_months").agg(F.count(F.lit(1)).cast("long").alias("products"))

@@ -187,3 +187,8 @@ def panel_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def units_histogram(spark: SparkSession, root: str) -> DataFrame:
     return d.log_histogram(Ledger.of(spark, root).panel, "units_sold")
+
+
+def distribution_histograms(spark: SparkSession, root: str) -> DataFrame:
+    led = Ledger.of(spark, root)
+    return d.distribution_histograms(led.clean, led.panel, led.calendar)
