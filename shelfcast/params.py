@@ -79,6 +79,7 @@ class SplitConfig:
     holdout: tuple[str, str] = ("2022-09", "2023-02")
     origins: tuple[str, str] = ("2021-08", "2023-01")
     operational_origin: str = "2023-02"
+    quarter_origins: tuple[str, str] = ("2021-09", "2022-12")  # every third month
     seed: int = 42
 
 

@@ -739,6 +739,37 @@ STREAM_MONTHLY_DEMAND_SQL = _with(
               count(*) AS lines, month = '{PARTIAL}' AS is_partial_month FROM clean GROUP BY month""",
 )
 
+# What each launch sold in its first 14 days and up to day 90, and the median ratio of launches complete by day 14.
+COLD_START_SQL = _with(CTE_CLEAN + """,
+launched AS (SELECT stock_code, min(CAST(invoice_date AS DATE)) AS d FROM clean GROUP BY 1 HAVING min(CAST(invoice_date AS DATE)) >= DATE '2021-04-01'),
+final AS (SELECT max(CAST(invoice_date AS DATE)) AS last FROM clean),
+sold AS (
+  SELECT l.stock_code, l.d, sum(quantity) FILTER (WHERE CAST(invoice_date AS DATE) <= l.d + 13) AS early,
+         coalesce(sum(quantity) FILTER (WHERE CAST(invoice_date AS DATE) BETWEEN l.d + 14 AND l.d + 89), 0) AS late
+  FROM launched l JOIN clean USING (stock_code) GROUP BY 1, 2)""", """
+SELECT s.stock_code, s.d AS launch_date, s.d + 13 AS decision_date, s.early AS units_first_14,
+       count(e.stock_code) AS n_earlier_launches, median(e.late / e.early) AS ratio, s.early * median(e.late / e.early) AS forecast_units,
+       CASE WHEN s.d + 89 <= last THEN s.late END AS actual_units
+FROM sold s CROSS JOIN final LEFT JOIN sold e ON e.d + 89 <= s.d + 13
+WHERE s.d + 13 <= last GROUP BY s.stock_code, s.d, s.early, s.late, last""")
+
+# The moving average, and the same from lines whose first copy had arrived before the target month.
+FORECAST_AS_KNOWN_SQL = _with(CTE_BACKTEST + f""",
+loads AS (
+  SELECT {_strip('invoice')} AS invoice, upper({_strip('stock_code')}) AS stock_code, nullif({_strip('description')}, '') AS description,
+         quantity, invoice_date, price, customer_id, country, min(loaded_at) AS loaded_at
+  FROM invoice_lines GROUP BY ALL),
+known AS (
+  SELECT k.stock_code, {_idx('k.month')} AS idx, k.quantity, l.loaded_at
+  FROM kept k JOIN loads l ON k.invoice = l.invoice AND k.stock_code = l.stock_code AND k.description IS NOT DISTINCT FROM l.description
+    AND k.quantity = l.quantity AND k.invoice_date = l.invoice_date AND k.price = l.price
+    AND k.customer_id IS NOT DISTINCT FROM l.customer_id AND k.country IS NOT DISTINCT FROM l.country)""", f"""
+SELECT b.forecast_origin, b.target_month, b.stock_code, b.actual, b.prediction AS prediction_final,
+       coalesce(sum(k.quantity) FILTER (WHERE k.loaded_at < CAST(b.target_month || '-01' AS TIMESTAMP)), 0) / 3.0 AS prediction_known,
+       coalesce(sum(k.quantity) FILTER (WHERE k.loaded_at >= CAST(b.target_month || '-01' AS TIMESTAMP)), 0) AS late_units
+FROM backtest b LEFT JOIN known k ON k.stock_code = b.stock_code AND k.idx BETWEEN {_idx('b.target_month')} - 3 AND {_idx('b.target_month')} - 1
+WHERE b.model = 'B2_ma3' GROUP BY ALL""")
+
 ORACLES = {
     "orphan_returns": ORPHAN_RETURNS_SQL,
     "stream_monthly_demand": STREAM_MONTHLY_DEMAND_SQL,
@@ -755,6 +786,8 @@ ORACLES = {
     "build_features": BUILD_FEATURES_SQL,
     "temporal_split": TEMPORAL_SPLIT_SQL,
     "baseline_backtest": BASELINE_BACKTEST_SQL,
+    "cold_start_forecast": COLD_START_SQL,
+    "forecast_as_known": FORECAST_AS_KNOWN_SQL,
     "holdout_evaluation": HOLDOUT_EVALUATION_SQL,
     "holdout_by_month": HOLDOUT_BY_MONTH_SQL,
     "holdout_by_abc": HOLDOUT_BY_ABC_SQL,

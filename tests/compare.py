@@ -34,7 +34,7 @@ def _norm(v):
     if isinstance(v, (pd.Timestamp, datetime)):
         return pd.Timestamp(v).to_pydatetime().replace(tzinfo=None)
     if isinstance(v, date):
-        return v
+        return datetime(v.year, v.month, v.day)
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         try:
             return v.item()
