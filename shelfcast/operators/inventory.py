@@ -212,6 +212,7 @@ def inventory_plan(
     feats = operational_features.select(
         "stock_code",
         F.col("lag_1").alias("_lag_1"),
+        F.col("rolling_mean_3").cast("double").alias("_ma3"),
         "months_since_last_sale",
         "product_age_months",
     )
@@ -250,7 +251,7 @@ def inventory_plan(
         only(F.col("sigma") / F.greatest(F.col("_forecast"), F.lit(1.0))).alias("uncertainty_ratio"),
         "abc_class",
         only(F.col("_lag_1")).cast("long").alias("last_month_units"),
-        only(F.col("_forecast")).alias("ma3_units"),
+        only(F.col("_ma3")).alias("ma3_units"),
         only(F.col("months_since_last_sale")).cast("long").alias("months_since_last_sale"),
         only(F.col("product_age_months")).cast("long").alias("product_age_months"),
         status.alias("status"),

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.checks import require
 from shelfcast.functions.months import month_range, shift
 from shelfcast.operators import champion as champ
-from shelfcast.operators import metrics, models
+from shelfcast.operators import baselines, metrics, models
 from shelfcast.operators.boosting import Setting, fit_boosted
-from shelfcast.operators.inventory import POLICY_SAFETY_STOCK, inventory_kpis, policy_inputs, policy_replay
+from shelfcast.operators.inventory import POLICY_SAFETY_STOCK, inventory_kpis, inventory_plan, policy_inputs, policy_replay
 from shelfcast.operators.sigma import sigma_table
 from shelfcast.operators.validation import validate_policy_inputs
 from shelfcast.params import B3, BASELINE_IDS, FEATURE_COLUMNS, LEARNED_IDS, M1, M2, M3, M4, MODEL_IDS, BoostParams, ModelParams
@@ -258,3 +258,21 @@ def latest_forecast(spark: SparkSession, root: str, champion: str = M2) -> DataF
         F.when(raw.isNotNull(), F.greatest(raw, F.lit(0.0))).alias("prediction"),
         "lag_1", "rolling_mean_3", "abc_class", F.lit(True).alias("is_active"), F.lit("Forecast").alias("status"),
     )
+
+
+def champion_plan(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    """Next month's stock plan from the chosen model's forecast and its own back-test errors."""
+    led = Ledger.of(spark, root)
+    champion = champion_decision(spark, root).first()["champion"]
+    if champion == B3:
+        forecast = baselines.seasonal_naive(led.operational_features, led.panel).select("stock_code", F.col("b3").alias("prediction"))
+    elif champion in BASELINE_IDS:
+        forecast = led.latest_baseline_forecast(champion)
+    else:
+        forecast = latest_forecast(spark, root, champion).select("stock_code", "prediction")
+    targets = led.operational_features.select("stock_code", "target_month", F.lit(champion).alias("model"))
+    sigma = sigma_table(_all_backtests(led).filter(F.col("model") == champion), led.abc_train, targets, led.policy)
+    return inventory_plan(
+        led.panel, led.operational_features, forecast, sigma, led.abc_train,
+        led.split.operational_origin, led.operational_target, champion, run_id, led.policy, led.split.k,
+    )

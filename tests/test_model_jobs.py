@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.months import shift
 from shelfcast.operators import champion, models
 from shelfcast.params import B1, B2, B3, LEARNED_IDS, M1, M2, M3, BoostParams, ModelParams
-from shelfcast.plans import ledger, models_jobs
+from shelfcast.plans import ledger, models_jobs, planning_run
 from shelfcast.plans.ledger import Ledger
+from shelfcast.sources.releases import Releases, results_folder
 
 SMALL = ModelParams(
     poisson=BoostParams(0.3, 4, 5), squared=BoostParams(0.3, 4, 5), absolute=BoostParams(0.3, 4, 5),
@@ -114,3 +115,32 @@ def test_later_session_loads_the_saved_model(spark, sf0001, monkeypatch):
             assert first and first == {r.stock_code: r.prediction for r in models_jobs.latest_forecast(spark, sf0001, model).collect()}
     with pytest.raises(ValueError, match="seasonal"):
         models_jobs.refit_champion(spark, sf0001, B3)
+
+
+def test_a_whole_run_is_published_and_a_failed_one_is_not(spark, sf0001, tmp_path):
+    def copy(root, lines):
+        lines.write.parquet(f"{root}/invoice_lines.parquet", mode="overwrite")
+        for name in ("text_extract", "stock_exclusions"):
+            spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{root}/{name}.parquet", mode="overwrite")
+
+    root = str(tmp_path)
+    lines = spark.read.parquet(f"{sf0001}/invoice_lines.parquet")
+    copy(root, lines)
+    good = planning_run.planning_run(spark, root).orderBy("step_no").collect()
+    assert [r.step for r in good] == ["intake", "clean", "panel", "features", "backtest", "champion", "plan"]
+    assert all(r.status == "passed" and r.rows_out > 0 and r.failed_rules == [] for r in good)
+    releases = Releases(spark, results_folder(spark, root, "planning-run"))
+    published = releases.last()
+    plan = releases.read("plan")
+    assert plan.count() == plan.select("stock_code").distinct().count() == good[-1].rows_out
+    assert plan.filter("status = 'Forecast' and (forecast is null or target_inventory < forecast)").isEmpty()
+
+    # Made up for the test: one sale is dated years after the ledger's end.
+    late = lines.filter("quantity > 0 and price > 0 and stock_code rlike '^[0-9]{5}$'").limit(1)
+    late = late.withColumn("invoice_date", F.lit("2031-01-05 10:00:00").cast("timestamp_ntz"))
+    copy(root, lines.unionByName(late))
+    bad = planning_run.planning_run(spark, root).orderBy("step_no").collect()
+    assert [r.status for r in bad] == ["passed", "passed", "failed", *["skipped"] * 4]
+    assert bad[2].failed_rules == sorted(set(bad[2].failed_rules)) != []
+    assert bad[3].rows_out is None and bad[3].failed_rules is None
+    assert releases.last() == published and releases.last(released=False).facts["failed_step"] == "panel"
