@@ -76,7 +76,7 @@ def line_counts(documents: DataFrame, *by: Column) -> DataFrame:
     return found.groupBy(*names, *KEY).agg(F.count("*").alias("documents"))
 
 
-def drop_frequent_lines(documents: DataFrame, min_documents: int = 10, batches: int = 3) -> DataFrame:
+def drop_frequent_lines(documents: DataFrame, min_documents: int = 10, batches: int = 5) -> DataFrame:
     """Remove every line found in at least ``min_documents`` documents, in all of them.
 
     Lines are compared without outer white space and without the case of A to Z.
