@@ -10,7 +10,7 @@ are verified on their whole sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -31,6 +31,10 @@ LARGE = 1024  # shingles from which a set has bin counts too, since most of its
 BINS = 128
 HUBS = 3  # sets that each set is compared with before all others
 MORE_HUBS = 16  # sets of each signature that the sets not joined by then are compared with
+# Steps with large shuffles run in turn over slices of their rows, up to SLICES of them.
+SLICES = 4
+SLICE_SETS = 50_000  # sets whose signatures make a slice
+SLICE_SHINGLES = 1 << 24  # shingles of compared sets that make a slice
 _TOP = np.uint64(1 << 63)
 
 
@@ -119,8 +123,8 @@ def _frequent(texts: DataFrame, size: int) -> np.ndarray:
     """
 
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for _, part in words.pieces(batch.column("text"), 1 << 23):
-            total += np.bincount((shingles(part, size).values % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        for _, part in words.pieces(batch.column("text")):
+            np.add.at(total, (shingles(part, size).values % np.uint64(COUNTERS)).astype(np.int64), 1)
 
     total = summed(texts.select("text"), add, (COUNTERS,), np.int64)
     return total >= max(FREQUENT_FROM, 4 * total.mean())
@@ -142,7 +146,14 @@ def link_near_copies(documents: DataFrame, size: int = 5, similarity: str = "0.8
         return kept(_linked(texts, size, ratio), "near-copies")
 
 
-def _linked(texts: DataFrame, size: int, ratio: Fraction) -> DataFrame:
+class _Index(NamedTuple):
+    rows: DataFrame  # doc_id, n and key of every document
+    facts: DataFrame  # one row for each different set, named by its key
+    entries: DataFrame  # signatures that several sets share, with the key of each
+    slices: int  # in which steps over signatures run
+
+
+def _indexed(texts: DataFrame, size: int, ratio: Fraction) -> _Index:
     marks = texts.sparkSession.sparkContext.broadcast(_frequent(texts, size))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,41 +179,51 @@ def _linked(texts: DataFrame, size: int, ratio: Fraction) -> DataFrame:
                 })
 
     schema = "doc_id long, n long, key long, signatures array<long>, sketch array<long>, counts array<tinyint>"
-    rows = stored(texts.mapInArrow(index, schema), "shingle-index")
-    usable = rows.filter("n > 0 and doc_id is not null")
-    groups = usable.groupBy("key", "n").agg(F.min("doc_id").alias("doc_id"))
-    # One row stands for all equal sets; its id and key name it from here on.
-    sets = stored(usable.join(groups, ["key", "n", "doc_id"], "left_semi").dropDuplicates(["key", "n"]), "sets")
-    entries = sets.select(F.explode("signatures").alias("signature"), "key", "n")
-    # Each signature has a hub, drawn anew so that the sets of a large group meet in many hubs.
-    draw = F.xxhash64("key", "signature")
-    shared = entries.groupBy("signature").agg(F.min(draw).alias("drawn"), F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
-    entries = stored(entries.join(shared.select("signature", "drawn"), "signature"), "shared-signatures")
-
-    facts = sets.select("key", "n", "doc_id", "counts", *(F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH_WORDS)))
-    hubs = entries.filter(draw == F.col("drawn")).select("signature", F.col("key").alias("hub"))
+    with temporary(texts.sparkSession) as kept:
+        found = stored(texts.mapInArrow(index, schema), "shingle-index")
+        usable = found.filter("n > 0 and doc_id is not null")
+        slices = min(SLICES, 1 + usable.count() // SLICE_SETS)
+        # One row stands for all equal sets; its id and key name it from here on.
+        first = F.min(F.struct("doc_id", "signatures", "sketch", "counts")).alias("first")
+        sets = stored(_sliced(usable, "key", slices, lambda part: part.groupBy("key", "n").agg(first).select("key", "n", "first.*")), "sets")
+
+        def shared(entries: DataFrame) -> DataFrame:
+            # Each signature has a hub, drawn anew so that the sets of a large group meet in many hubs.
+            draw = F.xxhash64("key", "signature")
+            several = entries.groupBy("signature").agg(F.min(draw).alias("drawn"), F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
+            return entries.join(several.select("signature", "drawn"), "signature").withColumn("is_hub", draw == F.col("drawn")).drop("drawn")
+
+        with_keys = sets.select(F.explode("signatures").alias("signature"), "key")
+        entries = kept(_sliced(with_keys, "signature", slices, shared), "shared-signatures")
+        facts = sets.select("key", "n", "doc_id", "counts", *(F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH_WORDS)))
+        return _Index(kept(found.select("doc_id", "n", "key"), "set-names"), kept(facts, "set-facts"), entries, slices)
+
+
+def _sliced(rows: DataFrame, by: str, slices: int, step: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+    """The results of a step for each slice of the rows; it must not bring rows of different ``by`` together."""
+    return (step(rows.filter(F.pmod(by, F.lit(slices)) == k)) for k in range(slices))
+
+
+def _linked(texts: DataFrame, size: int, ratio: Fraction) -> DataFrame:
+    rows, facts, entries, slices = _indexed(texts, size, ratio)
+    hubs = entries.filter("is_hub").select("signature", F.col("key").alias("hub"))
     met = entries.join(hubs, "signature").filter("key != hub").groupBy("key", "hub").agg(F.count("*").alias("shared"))
     # A set has no more hubs than signatures, so its list is short. Those it meets most often come first.
     best = met.groupBy("key").agg(F.slice(F.sort_array(F.collect_list(F.struct("shared", "hub")), asc=False), 1, HUBS).alias("best"))
     first = best.select("key", F.explode("best.hub").alias("hub")).select(F.greatest("key", "hub").alias("a"), F.least("key", "hub").alias("b")).distinct()
     links = _verified(texts, facts, first, size, ratio)
     # What the hubs have joined needs no more comparisons; all other pairs that share a signature do.
-    unjoined = stored(_unjoined(entries.select("signature", "key"), links).join(facts.drop("doc_id"), "key"), "open-signatures")
-    # In a large group most sets resemble only some of the others, so one hub joins few of them. More hubs leave few pairs.
-    draw = F.xxhash64("signature", "key")
-    drawn = unjoined.groupBy("signature", F.pmod(draw, F.lit(MORE_HUBS)).alias("part")).agg(F.min_by("key", draw).alias("key"))
-    hubs = unjoined.join(drawn.select("signature", "key"), ["signature", "key"], "left_semi")
-    links = stored(links.union(_verified(texts, facts, _pairs(unjoined, hubs, ratio), size, ratio)), "similar-sets")
-    unjoined = stored(_unjoined(unjoined.drop("component"), links), "open-signatures")
-    pairs = _pairs(unjoined, unjoined, ratio)
-    links = stored(links.union(_verified(texts, facts, pairs, size, ratio)), "similar-sets")
+    unjoined = _unjoined(entries, facts, links)
+    links = stored(links.union(_verified(texts, facts, _pairs(unjoined, slices, ratio, _more_hubs), size, ratio)), "similar-sets")
+    unjoined = _unjoined(unjoined, facts, links)
+    links = stored(links.union(_verified(texts, facts, _pairs(unjoined, slices, ratio), size, ratio)), "similar-sets")
 
     names = facts.select("key", "doc_id")
     linked = links.join(names.toDF("a", "x"), "a").join(names.toDF("b", "y"), "b").select("x", "y")
     # Sets of documents with one id belong together through that id.
     joined = components(linked)
-    named = groups.join(joined, F.col("doc_id") == F.col("node"), "left").select("key", "n", F.coalesce("component", "doc_id").alias("component_id"))
-    return rows.select("doc_id", "n", "key").join(named, ["key", "n"], "left").select(
+    named = facts.join(joined, F.col("doc_id") == F.col("node"), "left").select("key", "n", F.coalesce("component", "doc_id").alias("component_id"))
+    return rows.join(named, ["key", "n"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
 
@@ -236,20 +257,36 @@ def _possible(ratio: Fraction) -> Column:
     return few(F.abs(n - m)) & few(parities) & few(F.coalesce(counts, F.lit(0)))
 
 
-def _unjoined(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """The entries of signatures whose sets ``links`` has not all joined, with the ``component`` of each set."""
-    member = entries.join(components(links), F.col("key") == F.col("node"), "left").drop("node")
+def _unjoined(entries: DataFrame, facts: DataFrame, links: DataFrame) -> DataFrame:
+    """The entries of signatures whose sets ``links`` has not all joined, with the ``component`` and facts of each set."""
+    member = entries.select("signature", "key").join(components(links), F.col("key") == F.col("node"), "left").drop("node")
     member = member.withColumn("component", F.coalesce("component", "key"))
     apart = member.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    return member.join(apart.select("signature"), "signature")
+    # Facts come last: in the order of their keys, equal ones take little space.
+    return stored(member.join(apart.select("signature"), "signature").join(facts.drop("doc_id"), "key"), "open-signatures")
+
+
+def _more_hubs(entries: DataFrame) -> DataFrame:
+    """Up to ``MORE_HUBS`` entries of each signature.
+
+    In a large group most sets resemble only some of the others, so one hub joins few of them. More hubs leave few pairs.
+    """
+    draw = F.xxhash64("signature", "key")
+    drawn = entries.groupBy("signature", F.pmod(draw, F.lit(MORE_HUBS)).alias("part")).agg(F.min_by("key", draw).alias("key"))
+    return entries.join(drawn.select("signature", "key"), ["signature", "key"], "left_semi")
+
 
+def _pairs(entries: DataFrame, slices: int, ratio: Fraction, hubs: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Pairs of sets that share a signature, are not joined yet and can be similar; with ``hubs``, one of each pair is a hub."""
 
-def _pairs(some: DataFrame, others: DataFrame, ratio: Fraction) -> DataFrame:
-    """Pairs of sets that share a signature, are not joined yet and can be similar."""
-    # If both sides are the same rows, they hold each pair in both orders.
-    once = F.col("a.key") > F.col("b.key") if some is others else F.col("a.key") != F.col("b.key")
-    met = some.alias("a").join(others.alias("b"), (F.col("a.signature") == F.col("b.signature")) & once & (F.col("a.component") != F.col("b.component")) & _possible(ratio))
-    return met.select(F.greatest("a.key", "b.key").alias("a"), F.least("a.key", "b.key").alias("b")).distinct()
+    def met(some: DataFrame) -> DataFrame:
+        # Without hubs, both sides are the same rows and hold each pair in both orders.
+        once = F.col("a.key") != F.col("b.key") if hubs else F.col("a.key") > F.col("b.key")
+        others = hubs(some) if hubs else some
+        both = some.alias("a").join(others.alias("b"), (F.col("a.signature") == F.col("b.signature")) & once & (F.col("a.component") != F.col("b.component")) & _possible(ratio))
+        return both.select(F.greatest("a.key", "b.key").alias("a"), F.least("a.key", "b.key").alias("b")).distinct()
+
+    return stored(_sliced(entries, "signature", slices, met), "pairs").distinct()
 
 
 def _verified(texts: DataFrame, facts: DataFrame, pairs: DataFrame, size: int, ratio: Fraction) -> DataFrame:
@@ -260,9 +297,9 @@ def _verified(texts: DataFrame, facts: DataFrame, pairs: DataFrame, size: int, r
     """
     with temporary(texts.sparkSession) as kept:
         near = pairs.toDF("x", "y").join(facts.alias("a"), F.col("x") == F.col("a.key")).join(facts.alias("b"), F.col("y") == F.col("b.key"))
-        near = stored(near.filter(_possible(ratio)).select(F.col("x").alias("a"), F.col("y").alias("b")), "candidates")
-        found = stored(_similar(texts, facts, near, size, ratio, np.uint32), "nearly-sure")
-        close = _similar(texts, facts, stored(found.filter("not sure").select("a", "b"), "close-pairs"), size, ratio, np.uint64)
+        near = stored(near.filter(_possible(ratio)).select(F.col("x").alias("a"), F.col("y").alias("b"), F.col("a.n").alias("n")), "candidates")
+        found = _similar(texts, facts, near, size, ratio, np.uint32)
+        close = _similar(texts, facts, stored(found.filter("not sure").select("a", "b", "n"), "close-pairs"), size, ratio, np.uint64)
         return kept(found.filter("sure").union(close).select("a", "b"), "similar-sets")
 
 
@@ -308,8 +345,13 @@ def _similar(texts: DataFrame, facts: DataFrame, near: DataFrame, size: int, rat
                 similar_with = lambda n: ratio.denominator * n >= ratio.numerator * (len(both) - n)
                 enough.append(similar_with(common))
                 sure.append(similar_with(common - by_chance))
-            found = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(sure, pa.bool_())], ["a", "b", "sure"])
+            found = pa.RecordBatch.from_arrays([*(batch.column(c) for c in "abn"), pa.array(sure, pa.bool_())], ["a", "b", "n", "sure"])
             yield found.filter(pa.array(enough, pa.bool_()))
 
-    compared = near.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b").select("a", "b", "x", "y")
-    return compared.mapInArrow(similar, "a long, b long, sure boolean")
+    def compared(some: DataFrame) -> DataFrame:
+        both = some.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b").select("a", "b", "n", "x", "y")
+        return both.mapInArrow(similar, "a long, b long, n long, sure boolean")
+
+    # A set travels once for each of its pairs, so the pairs may take far more room than the sets.
+    slices = min(SLICES, 1 + (near.agg(F.sum("n")).first()[0] or 0) // SLICE_SHINGLES)
+    return stored(_sliced(near, "a", slices, compared), "nearly-sure")

@@ -70,6 +70,17 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, size, similarity, f
     assert len(links) > 300
 
 
+def test_slices_find_the_same_groups(spark, monkeypatch):
+    table = spark.createDataFrame(list(enumerate(_texts())), "doc_id long, text string")
+    whole = sorted(ngrams.link_near_copies(table).collect())
+    monkeypatch.setattr(ngrams, "SLICE_SETS", 50)
+    monkeypatch.setattr(ngrams, "SLICE_SHINGLES", 20_000)
+    turns = []
+    monkeypatch.setattr(ngrams, "_sliced", lambda rows, by, slices, step, real=ngrams._sliced: turns.append(slices) or real(rows, by, slices, step))
+    assert sorted(ngrams.link_near_copies(table).collect()) == whole
+    assert turns.count(ngrams.SLICES) >= 4
+
+
 def test_sets_of_frequent_shingles_meet_in_combinations():
     rng = np.random.default_rng(8)
     for n in (40, 300):
