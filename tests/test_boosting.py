@@ -31,13 +31,23 @@ def predictions(found: boosting.Boosted) -> np.ndarray:
 def test_passes_grow_the_same_trees_as_one_block(rows, monkeypatch):
     at_once = fit_boosted(rows, SETTINGS, COLUMNS, score_at=(5, 12))
     monkeypatch.setattr(boosting, "BLOCK", 100)
-    monkeypatch.setattr(boosting, "DIRECT", 2)
     in_passes = fit_boosted(rows, SETTINGS, COLUMNS, score_at=(5, 12))
     assert np.allclose(predictions(at_once), predictions(in_passes), rtol=1e-3)
     assert at_once.errors.keys() == in_passes.errors.keys() and len(at_once.errors) == 12
     assert all(np.allclose(e, in_passes.errors[k], rtol=1e-3) for k, e in at_once.errors.items())
 
 
+def test_each_sum_reaches_the_driver_once(rows):
+    edges = boosting._edges(rows, COLUMNS, "y", False)
+    fits = {fold: [boosting._Fit(s, cuts, ()) for s in SETTINGS] for fold, (_, cuts) in edges.items()}
+    blocks = boosting._blocks(rows, COLUMNS, "y", edges, len(SETTINGS))
+    spread = blocks.union(blocks).union(blocks)
+    found = boosting._summed(spread, boosting._asks(fits)).collect()
+    assert len(found) == len(dict(found)) == 2 * len(SETTINGS)
+    trained = {r.fold: r["count"] for r in rows.filter("is_train").groupBy("fold").count().collect()}
+    assert all(sums[-1] == 3 * trained[fold] for (fold, _, _), sums in found)
+
+
 def test_first_tree_splits_where_it_gains_most(rows):
     [model] = fit_boosted(rows.filter("fold = 'all'"), [Setting(SQUARED, 1.0, 2, 1)], COLUMNS).models["all"]
     data = np.array([tuple(r) for r in rows.filter("fold = 'all' and is_train").select(*COLUMNS, "y").collect()])
