@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning, features, inventory, metrics, panel, quarterly, sigma
 from shelfcast.params import Calendar, PolicyConfig, SplitConfig
+from shelfcast.sources import files
 
 RAW_SCHEMA = (
     "invoice string, stock_code string, description string, quantity bigint, invoice_date timestamp_ntz, "
@@ -44,6 +45,16 @@ def test_returns_taken_from_cancellations_only(spark):
     assert [(r["invoice"], r["quantity_abs"]) for r in rets] == [("C500009", 4)]
 
 
+def test_stored_kept_lines_are_not_collapsed_again(spark, tmp_path):
+    rows = [line(), line(), line(invoice="500002", desc="MUG"), line(invoice="500003", desc="MUG"), line(code="10002", desc=None)]
+    store = lambda df, name: files.parquet_roundtrip(df, str(tmp_path / name))
+    clean = cleaning.clean_transactions(raw_df(spark, rows), excl_df(spark), store=store)
+    assert "Aggregate" not in clean._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(tuple(r) for r in clean.select("invoice", "stock_code", F.coalesce("description", F.lit("none"))).collect()) == [
+        ("500001", "10001", "MUG"), ("500001", "10002", "none"), ("500002", "10001", "MUG"), ("500003", "10001", "MUG"),
+    ]
+
+
 def test_excluded_codes_removed_in_any_spelling(spark):
     raw = raw_df(spark, [line(), line(invoice="500002", code="POST"), line(invoice="500003", code="post ")])
     steps = cleaning.tag_drop_step(cleaning.normalise_keys(raw), excl_df(spark)).groupBy("drop_step").count()
