@@ -123,7 +123,7 @@ def _frequent(texts: DataFrame, size: int) -> np.ndarray:
     """
 
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for _, part in words.pieces(batch.column("text")):
+        for _, part in words.pieces(batch.column("text"), words.SHORT):
             np.add.at(total, (shingles(part, size).values % np.uint64(COUNTERS)).astype(np.int64), 1)
 
     total = summed(texts.select("text"), add, (COUNTERS,), np.int64)
@@ -158,7 +158,7 @@ def _indexed(texts: DataFrame, size: int, ratio: Fraction) -> _Index:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, part in words.pieces(batch.column("text")):
+            for at, part in words.pieces(batch.column("text"), words.SHORT):
                 sets = shingles(part, size)
                 often = marks.value[(sets.values % np.uint64(COUNTERS)).astype(np.int64)]
                 found, keys, sketches, counts = [], [], [], []
@@ -319,7 +319,7 @@ def _similar(texts: DataFrame, facts: DataFrame, near: DataFrame, size: int, rat
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(marks.value[spot(batch.column("doc_id"))]))
-            for at, part in words.pieces(batch.column("text")):
+            for at, part in words.pieces(batch.column("text"), words.SHORT):
                 found = shingles(part, size)
                 each = [found.values[a:b] for a, b in zip(found.first[:-1], found.first[1:])]
                 yield pa.RecordBatch.from_pydict({

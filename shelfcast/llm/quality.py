@@ -32,7 +32,7 @@ def word_vectors(documents: DataFrame) -> np.ndarray:
 
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
         flat = total.reshape(-1)
-        for _, texts in words.pieces(batch.column("text")):
+        for _, texts in words.pieces(batch.column("text"), 2 * words.SHORT):
             w = words.split(texts, words.SYMBOLS_APART)
             row = _slots(w) * SIZE
             inner = np.ones(len(row), bool)
@@ -64,6 +64,12 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     return out
 
 
+def described(texts: pa.Array, vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """``pooled`` for short stretches of the texts, each with the place of its first text."""
+    for at, part in words.pieces(texts, words.SHORT):
+        yield at, pooled(part, vectors)
+
+
 class Network(NamedTuple):
     mean: np.ndarray
     scale: np.ndarray
@@ -130,8 +136,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, labelled_rows: int =
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in words.pieces(batch.column("text")):
-                x = pooled(texts, vectors.value)
+            for at, x in described(batch.column("text"), vectors.value):
                 yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in x], pa.binary()), batch.column("quality").slice(at, len(x))], ["x", "quality"])
 
     chosen = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).dropna().orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(labelled_rows)
@@ -145,10 +150,9 @@ def score_quality(documents: DataFrame, labels: DataFrame, labelled_rows: int =
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in words.pieces(batch.column("text")):
-                score = net.probabilities(pooled(texts, vectors.value))
-                part = batch.slice(at, len(texts))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(score, pa.float64())], [*names, "score"])
+            for at, x in described(batch.column("text"), vectors.value):
+                part = batch.slice(at, len(x))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(net.probabilities(x), pa.float64())], [*names, "score"])
 
     out = documents.select(*names)
     return out.mapInArrow(scored, type(out.schema)(fields).add("score", "double"))

@@ -27,6 +27,10 @@ SYMBOLS_APART = SPACED.copy()
 SYMBOLS_APART[[b for b in range(33, 127) if not chr(b).isalnum()]] = 2
 
 
+# Bytes of text to work on at a time where each byte takes hundreds of bytes of memory.
+SHORT = 1 << 19
+
+
 class Words(NamedTuple):
     hashes: np.ndarray  # uint64, one per word
     first: np.ndarray  # words of text i are first[i] to first[i + 1]

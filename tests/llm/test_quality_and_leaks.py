@@ -1,6 +1,10 @@
 """The quality classifier on held-out rows, and benchmark items hidden in documents."""
 
 import random
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from shelfcast.llm import decontaminate, quality
 
@@ -72,3 +76,14 @@ def test_short_items_are_found_in_prose_of_the_same_words(spark):
     table = spark.createDataFrame(docs, "doc_id long, text string")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(table, benchmark).collect()} == expected
+
+
+def test_describing_long_batches_takes_little_memory():
+    texts = pa.array([f"word{k % 97} and {k % 13} more of it, " * 80 for k in range(2000)])
+    vectors = np.ones((quality.SLOTS, quality.SIZE), np.float32)
+    size = sum(len(t) for t in texts.to_pylist())
+    tracemalloc.start()
+    n = sum(len(x) for _, x in quality.described(texts, vectors))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == len(texts) and size > 3_000_000 and peak < 150_000_000
