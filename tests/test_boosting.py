@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +50,15 @@ def test_each_sum_reaches_the_driver_once(rows):
     assert all(sums[-1] == 3 * trained[fold] for (fold, _, _), sums in found)
 
 
+def test_driver_gets_splits_instead_of_sums(rows, monkeypatch):
+    sizes, told = [], boosting._told
+    monkeypatch.setattr(boosting, "BLOCK", 100)
+    monkeypatch.setattr(boosting, "_told", lambda fits, found: sizes.append(len(pickle.dumps(found))) or told(fits, found))
+    fit_boosted(rows, SETTINGS, COLUMNS)
+    # The first pass brings the counts of all targets.
+    assert len(sizes) > 12 and max(sizes[1:]) < 15_000
+
+
 def test_first_tree_splits_where_it_gains_most(rows):
     [model] = fit_boosted(rows.filter("fold = 'all'"), [Setting(SQUARED, 1.0, 2, 1)], COLUMNS).models["all"]
     data = np.array([tuple(r) for r in rows.filter("fold = 'all' and is_train").select(*COLUMNS, "y").collect()])
