@@ -39,6 +39,16 @@ def test_passes_grow_the_same_trees_as_one_block(rows, monkeypatch):
     assert all(np.allclose(e, in_passes.errors[k], rtol=1e-3) for k, e in at_once.errors.items())
 
 
+def test_fold_of_many_packs_grows_in_one_task(rows, monkeypatch):
+    """Its trees are those of a single pack, and no pass over the rows is needed."""
+    single = fit_boosted(rows, SETTINGS, COLUMNS, score_at=(5, 12))
+    monkeypatch.setattr(boosting, "PACKED", 100)
+    monkeypatch.setattr(boosting, "_grown_in_passes", None)
+    many = fit_boosted(rows, SETTINGS, COLUMNS, score_at=(5, 12))
+    assert np.allclose(predictions(single), predictions(many), rtol=1e-3)
+    assert all(np.allclose(e, many.errors[k], rtol=1e-3) for k, e in single.errors.items())
+
+
 def test_each_sum_reaches_the_driver_once(rows):
     edges = boosting._edges(rows, COLUMNS, "y", False)
     fits = {fold: [boosting._Fit(s, cuts, ()) for s in SETTINGS] for fold, (_, cuts) in edges.items()}
