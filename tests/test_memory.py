@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from shelfcast.operators.profiling import raw_profile
 from shelfcast.plans.ledger import Ledger
-from shelfcast.session import FILE_PART, read_in_small_parts
+from shelfcast.session import BYTES_A_PART, FILE_PART, FIRST_PARTS, MERGED_PART, read_in_small_parts, shuffle_in_small_parts
 from shelfcast.sources import tables
 
 
@@ -24,3 +24,19 @@ def test_tasks_read_small_parts_unless_the_session_has_a_limit(spark, sf0001):
         assert spark.conf.get(FILE_PART) == "48m"
     finally:
         spark.conf.set(FILE_PART, before)
+
+
+def test_shuffle_parts_grow_in_number_with_the_table(spark):
+    before = {k: spark.conf.get(k, None) for k in (FIRST_PARTS, MERGED_PART)}
+    try:
+        for k in before:
+            spark.conf.unset(k)
+        shuffle_in_small_parts(spark, 2 * BYTES_A_PART)
+        assert spark.conf.get(FIRST_PARTS, None) is None and spark.conf.get(MERGED_PART) == "16m"
+        shuffle_in_small_parts(spark, 300 * BYTES_A_PART)
+        assert spark.conf.get(FIRST_PARTS) == "300"
+        shuffle_in_small_parts(spark, 100 * BYTES_A_PART)
+        assert spark.conf.get(FIRST_PARTS) == "300"
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
