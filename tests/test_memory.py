@@ -1,7 +1,10 @@
-"""What single tasks hold: parts of files, and hash tables instead of sorted lines."""
+"""What single tasks hold and what is shuffled: parts of files, hash tables instead of sorted lines, few columns."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from shelfcast.operators import panel
 from shelfcast.operators.profiling import raw_profile
 from shelfcast.plans.ledger import Ledger
 from shelfcast.session import BYTES_A_PART, FILE_PART, FIRST_PARTS, MERGED_PART, read_in_small_parts, shuffle_in_small_parts
@@ -40,3 +43,14 @@ def test_shuffle_parts_grow_in_number_with_the_table(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_values_of_product_months_are_counted_apart(spark):
+    # Made-up lines; some lack a code, an invoice or a customer.
+    rows = [("A", "2022-01", "1", 7), ("A", "2022-01", "1", 8), ("A", "2022-01", None, None), (None, "2022-01", "2", None), (None, "2022-01", "3", None)]
+    lines = spark.createDataFrame(rows, "stock_code string, month string, invoice string, customer_id long")
+    found = panel.monthly_aggregate(lines.withColumns({"quantity": F.lit(2), "line_revenue": F.lit(0.5), "description": F.lit("MUG")}))
+    # An Expand would shuffle every line three times, with all its columns.
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {r.stock_code: (r.units_sold, r.gross_revenue, r.invoice_count, r.sale_line_count, r.customer_count, r.description) for r in found.collect()}
+    assert got == {"A": (6, 1.5, 1, 3, 2, "MUG"), None: (4, 1.0, 2, 2, 0, "MUG")}
