@@ -54,3 +54,12 @@ def test_values_of_product_months_are_counted_apart(spark):
     assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
     got = {r.stock_code: (r.units_sold, r.gross_revenue, r.invoice_count, r.sale_line_count, r.customer_count, r.description) for r in found.collect()}
     assert got == {"A": (6, 1.5, 1, 3, 2, "MUG"), None: (4, 1.0, 2, 2, 0, "MUG")}
+
+
+def test_panel_aggregates_clean_lines_once(spark, sf0001, monkeypatch):
+    stored = []
+    build = panel.build_panel
+    monkeypatch.setattr(panel, "build_panel", lambda clean, returns, calendar, store=None: build(clean, returns, calendar, lambda df: stored.append(store(df)) or stored[-1]))
+    led = Ledger(spark, sf0001)
+    led.panel
+    assert len(stored) == 1 and "clean-lines" not in stored[0]._jdf.queryExecution().toString()
