@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from shelfcast.operators import panel
+from shelfcast.operators import cleaning, panel
 from shelfcast.operators.profiling import raw_profile
 from shelfcast.plans.ledger import Ledger
 from shelfcast.session import BYTES_A_PART, FILE_PART, FIRST_PARTS, MERGED_PART, read_in_small_parts, shuffle_in_small_parts
@@ -63,3 +63,16 @@ def test_panel_aggregates_clean_lines_once(spark, sf0001, monkeypatch):
     led = Ledger(spark, sf0001)
     led.panel
     assert len(stored) == 1 and "clean-lines" not in stored[0]._jdf.queryExecution().toString()
+
+
+def test_lines_of_an_invoice_stay_together(spark, sf0001):
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    try:
+        spark.conf.set(merge, "false")
+        kept = cleaning.collapse_repeats(cleaning.normalise_keys(tables.ledger(spark, sf0001)))
+        parts = kept.withColumn("part", F.spark_partition_id()).groupBy("invoice").agg(F.count_distinct("part").alias("n"), F.min("part").alias("part"))
+        most, used = parts.agg(F.max("n"), F.count_distinct("part")).first()
+        assert most == 1 and used > 1
+    finally:
+        spark.conf.set(merge, before)
